@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sellside.functions.text import strip
+from sellside.functions.text import strip, try_cast
 
 # English three-letter month abbreviations, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -29,7 +29,7 @@ def _month_number(abbrev: Column) -> Column:
 
 def _assemble(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
-    return F.try_to_date(text, F.lit("yyyy-M-d"))
+    return F.try_to_date(text, "yyyy-M-d")
 
 
 def export_date(raw: Column) -> Column:
@@ -82,8 +82,8 @@ def iso_timestamp(raw: Column) -> Column:
     zone = grp(6)
     zone = F.when(zone == "", F.lit("Z")).when(F.length(zone) == 3, F.concat(zone, F.lit(":00"))).otherwise(zone)
     canonical = F.concat(grp(1), F.lit("T"), hh, F.lit(":"), mi, F.lit(":"), ss, grp(5), zone)
-    day_ok = F.try_to_date(grp(1), F.lit("yyyy-M-d")).isNotNull()
-    return F.when(ok & day_ok, F.try_cast(canonical, "timestamp"))
+    day_ok = F.try_to_date(grp(1), "yyyy-M-d").isNotNull()
+    return F.when(ok & day_ok, try_cast(canonical, "timestamp"))
 
 
 def utc_midnight(d: Column) -> Column:

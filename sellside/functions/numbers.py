@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sellside.functions.text import strip
+from sellside.functions.text import strip, try_cast
 from sellside.schema import MONEY
 
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -24,7 +24,7 @@ _WIDE = "decimal(38,18)"
 
 def round_money(text: Column) -> Column:
     """Parse decimal text and round it half up to cents; NULL when it does not fit."""
-    return F.try_cast(F.round(F.try_cast(text, _WIDE), 2), MONEY)
+    return try_cast(F.round(try_cast(text, _WIDE), 2), MONEY)
 
 
 def export_price(raw: Column) -> Column:
@@ -37,9 +37,9 @@ def export_price(raw: Column) -> Column:
 def export_count(raw: Column) -> Column:
     """Export count rule: like a price, but a non-zero fraction also gives 0."""
     s = strip(raw)
-    wide = F.when(s.rlike(_PLAIN_DECIMAL), F.try_cast(s, _WIDE))
+    wide = F.when(s.rlike(_PLAIN_DECIMAL), try_cast(s, _WIDE))
     whole = wide.isNotNull() & (wide == F.floor(wide))
-    return F.coalesce(F.when(whole, F.try_cast(wide, MONEY)), F.lit(0).cast(MONEY))
+    return F.coalesce(F.when(whole, try_cast(wide, MONEY)), F.lit(0).cast(MONEY))
 
 
 def export_count_long(raw: Column) -> Column:
@@ -50,7 +50,7 @@ def export_number_is_readable(raw: Column, is_count: Column | bool) -> Column:
     """True when the export rules read the cell, False when they fall back to 0."""
     s = strip(raw)
     plain = s.rlike(_PLAIN_DECIMAL)
-    wide = F.try_cast(s, _WIDE)
+    wide = try_cast(s, _WIDE)
     whole = wide == F.floor(wide)
     is_count = F.lit(is_count) if isinstance(is_count, bool) else is_count
     return plain & (~is_count | whole)
@@ -59,7 +59,7 @@ def export_number_is_readable(raw: Column, is_count: Column | bool) -> Column:
 def report_quantity(raw: Column) -> Column:
     """Report quantity rule: drop commas, strip, then a signed integer or NULL."""
     s = strip(F.regexp_replace(raw, ",", ""))
-    return F.when(s.rlike(_SIGNED_INTEGER), F.try_cast(s, "long"))
+    return F.when(s.rlike(_SIGNED_INTEGER), try_cast(s, "long"))
 
 
 def report_price(raw: Column) -> Column:

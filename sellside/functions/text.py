@@ -22,3 +22,8 @@ def blank_to_null(c: Column) -> Column:
 def present(c: Column) -> Column:
     """True when the text is neither NULL nor ''."""
     return c.isNotNull() & (c != F.lit(""))
+
+
+def try_cast(c: Column, to: str) -> Column:
+    """Cast that gives NULL instead of failing (ANSI mode stays on elsewhere)."""
+    return c.try_cast(to)

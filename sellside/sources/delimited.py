@@ -28,7 +28,7 @@ from sellside.functions.text import strip
 _BOM = "^\ufeff"
 
 # One record: a run of quoted chunks and unquoted non-line-break characters.
-_RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)'
+RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)'
 
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t"}
 
@@ -58,7 +58,7 @@ def strip_bom(content: Column) -> Column:
 
 def split_records(content: Column) -> Column:
     """Non-blank records of a text, in order, still quoted."""
-    recs = F.regexp_extract_all(strip_bom(content), F.lit(_RECORD), 1)
+    recs = F.regexp_extract_all(strip_bom(content), F.lit(RECORD_PATTERN), 1)
     return F.filter(recs, lambda r: r != "")
 
 
