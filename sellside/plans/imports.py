@@ -84,22 +84,9 @@ def skip_imported_files(spark: SparkSession, tables_dir: str, force: bool = Fals
     return I.choose_files(prints, load(spark, tables_dir, "imports"), force)
 
 
-def _extended_ledger(prints: DataFrame, ledger: DataFrame, only_hashes: DataFrame | None = None) -> DataFrame:
-    """Ledger rows plus one new row per hash not yet in it (earliest file's name and landing time)."""
-    first = prints.groupBy("file_hash").agg(F.min(F.struct("landed_at", "file_id", "file_name")).alias("_f"))
-    fresh = first.join(ledger.select("file_hash"), "file_hash", "left_anti")
-    if only_hashes is not None:
-        fresh = fresh.join(only_hashes.select("file_hash"), "file_hash", "left_semi")
-    fresh = fresh.select(
-        "file_hash", F.col("_f.file_name").alias("file_name"), F.col("_f.landed_at").alias("imported_at"),
-        F.col("_f.file_id").alias("_file_id"),
-    )
-    return fresh
-
-
 def _ledger_with_ids(prints: DataFrame, ledger: DataFrame, only_hashes: DataFrame | None = None) -> DataFrame:
     max_id = ledger.agg(F.max("id")).first()[0] or 0
-    fresh = _extended_ledger(prints, ledger, only_hashes)
+    fresh = I.ledger_rows(prints, ledger, only_hashes)
     fresh = with_ordinal(fresh, [F.col("imported_at"), F.col("_file_id")], "id", start=max_id + 1)
     old = ledger.select("id", "file_hash", "file_name", "imported_at", F.lit(False).alias("new"))
     new = fresh.select("id", "file_hash", "file_name", "imported_at", F.lit(True).alias("new"))
@@ -115,24 +102,10 @@ def record_imports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return written.select("file_hash", "file_name", "imported_at", "new")
 
 
-def _chosen_records(spark: SparkSession, tables_dir: str, force: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    files = _files(spark, tables_dir)
-    prints = I.fingerprints(files)
-    chosen = I.choose_files(prints, load(spark, tables_dir, "imports"), force)
-    recs = I.records(files.join(chosen.select("file_id"), "file_id", "left_semi"))
-    return prints, chosen, recs
-
-
 def _insertions(spark: SparkSession, tables_dir: str, force: bool) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(fingerprints, chosen files, inserted rows with ids and all columns, stored listings)."""
     listings = load(spark, tables_dir, "listings")
-    prints, chosen, recs = _chosen_records(spark, tables_dir, force)
-    recs = recs.checkpoint(eager=True)
-    pairs = I.insert_ignore(I.record_pairs(recs), listings)
-    max_id = listings.agg(F.max("id")).first()[0] or 0
-    with_ids = I.assign_ids(pairs, max_id)
-    rows = I.imported_rows(recs).drop("file_name", "landed_at", "ebay_item_id", "sku")
-    inserted = with_ids.join(rows, ["file_id", "row_no"])
+    prints, chosen, inserted = I.import_batch(_files(spark, tables_dir), load(spark, tables_dir, "imports"), listings, force)
     return prints, chosen, inserted, listings
 
 
@@ -166,21 +139,8 @@ def import_exports(spark: SparkSession, tables_dir: str, force: bool = False, ou
 
 def _outcomes(spark: SparkSession, tables_dir: str, prints: DataFrame, chosen: DataFrame, added: DataFrame) -> DataFrame:
     files = _files(spark, tables_dir)
-    parsed = I.records(files.join(chosen.select("file_id"), "file_id", "left_semi")).groupBy("file_id").agg(
-        F.count(F.lit(1)).cast("long").alias("_parsed")
-    )
-    ins = added.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("_ins"))
-    return (
-        prints.select("file_id", "file_hash")
-        .join(chosen.select("file_id", F.lit(True).alias("_chosen")), "file_id", "left")
-        .join(parsed, "file_id", "left")
-        .join(ins, "file_id", "left")
-        .select(
-            "file_id", "file_hash", F.col("_chosen").isNull().alias("skipped"),
-            F.coalesce("_parsed", F.lit(0)).cast("long").alias("rows_parsed"),
-            F.coalesce("_ins", F.lit(0)).cast("long").alias("rows_inserted"),
-        )
-    )
+    parsed = I.records(files.join(chosen.select("file_id"), "file_id", "left_semi"))
+    return I.file_outcomes(prints, chosen, parsed, added)
 
 
 def import_counts(spark: SparkSession, tables_dir: str, force: bool = False, dry_run: bool = False) -> DataFrame:
