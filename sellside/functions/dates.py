@@ -58,32 +58,23 @@ def export_date(raw: Column) -> Column:
 # ISO 8601 date-times: full date, optional time (T or space) with optional
 # seconds and fraction, optional zone (Z or +hh, +hhmm, +hh:mm).
 _ISO_DATETIME = (
-    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]{1,9})?)?)?"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)?"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
+# A zone right after HH:mm (no seconds), which Spark's cast does not take.
+_MINUTES_THEN_ZONE = r"([T ][0-9]{2}:[0-9]{2})(Z|[+-])"
 
 
 def iso_timestamp(raw: Column) -> Column:
     """Parse an ISO 8601 date or date-time; without a zone the time is UTC.
 
     Only full dates qualify: bare years, epoch seconds and US-style dates give
-    NULL. The session time zone must be UTC.
+    NULL, as do impossible dates. The session time zone must be UTC.
     """
     s = strip(raw)
-    ok = s.rlike(_ISO_DATETIME)
-
-    def grp(i: int) -> Column:
-        return F.regexp_extract(s, _ISO_DATETIME, i)
-
-    hh = F.when(grp(2) == "", F.lit("00")).otherwise(grp(2))
-    mi = F.when(grp(3) == "", F.lit("00")).otherwise(grp(3))
-    ss = F.when(grp(4) == "", F.lit("00")).otherwise(grp(4))
-    zone = grp(6)
-    zone = F.when(zone == "", F.lit("Z")).when(F.length(zone) == 3, F.concat(zone, F.lit(":00"))).otherwise(zone)
-    canonical = F.concat(grp(1), F.lit("T"), hh, F.lit(":"), mi, F.lit(":"), ss, grp(5), zone)
-    day_ok = F.try_to_date(grp(1), "yyyy-M-d").isNotNull()
-    return F.when(ok & day_ok, try_cast(canonical, "timestamp"))
+    fixed = F.regexp_replace(s, _MINUTES_THEN_ZONE, "$1:00$2")
+    return F.when(s.rlike(_ISO_DATETIME), try_cast(fixed, "timestamp"))
 
 
 def utc_midnight(d: Column) -> Column:

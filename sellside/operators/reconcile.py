@@ -50,10 +50,9 @@ REPORT_ALIASES: dict[str, list[str]] = {
 def local_records(local_files: DataFrame) -> DataFrame:
     """One row per local record: file_id, file_name, row_no and one text column
     per known header (NULL when the file lacks the header; '' for an empty field)."""
-    recs = D.parse_records(local_files, ["file_id", "file_name"], ",")
-    cols = [
-        D.field_at(F.col("fields"), D.exact_header_index(F.col("header"), c)).alias(c) for c in LOCAL_COLUMNS
-    ]
+    per_file = {f"ix_{c}": (lambda h, c=c: D.exact_header_index(h, c)) for c in LOCAL_COLUMNS}
+    recs = D.parse_records(local_files, ["file_id", "file_name"], ",", per_file)
+    cols = [D.field_at(F.col("fields"), F.col(f"ix_{c}")).alias(c) for c in LOCAL_COLUMNS]
     return recs.select("file_id", "file_name", "row_no", *cols)
 
 
@@ -110,7 +109,8 @@ def table_local_items(listings: DataFrame) -> DataFrame:
 
 def report_records(report_files: DataFrame) -> DataFrame:
     """Report records parsed with each file's own delimiter (headers as written)."""
-    return D.parse_records(report_files, ["report_id", "file_name", "snapshot_date"], None)
+    per_file = {f"ix_{f}": (lambda h, a=a: D.header_index(h, a)) for f, a in REPORT_ALIASES.items()}
+    return D.parse_records(report_files, ["report_id", "file_name", "snapshot_date"], None, per_file)
 
 
 def report_cells(report_files: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def report_cells(report_files: DataFrame) -> DataFrame:
 
 
 def _report_pick(field: str) -> Column:
-    return blank_to_null(D.field_at(F.col("fields"), D.header_index(F.col("header"), REPORT_ALIASES[field])))
+    return blank_to_null(D.field_at(F.col("fields"), F.col(f"ix_{field}")))
 
 
 def remote_items(report_files: DataFrame) -> DataFrame:

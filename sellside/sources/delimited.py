@@ -20,6 +20,8 @@ file's records are produced by one generator without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,13 +83,20 @@ def sniff_delimiter(content: Column) -> Column:
     )
 
 
-def parse_records(df: DataFrame, keep: list[str], sep: str | None = ",") -> DataFrame:
+def parse_records(
+    df: DataFrame,
+    keep: list[str],
+    sep: str | None = ",",
+    per_file: dict[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """One row per data record of each file in ``df.content``.
 
     Columns: ``keep`` columns, ``row_no`` (1-based record ordinal after the
-    header), ``header`` (array of header texts as written, mark removed) and
-    ``fields`` (array of field texts; '' for an empty field). ``sep=None``
-    sniffs each file's own delimiter.
+    header), ``header`` (array of header texts as written, mark removed),
+    ``fields`` (array of field texts; '' for an empty field) and one column per
+    ``per_file`` entry, computed from the header once per file before the
+    records are exploded (header positions, file kinds). ``sep=None`` sniffs
+    each file's own delimiter.
     """
     recs = split_records(F.col("content"))
     if sep is None:
@@ -99,13 +108,15 @@ def parse_records(df: DataFrame, keep: list[str], sep: str | None = ",") -> Data
         )
     else:
         parsed = F.transform(recs, lambda r: split_fields(r, sep))
-    staged = df.select(*keep, parsed.alias("_recs"))
+    staged = df.select(*keep, parsed.alias("_recs")).select(
+        *keep, "_recs", F.try_element_at("_recs", F.lit(1)).alias("header")
+    )
+    extra = list((per_file or {}).items())
+    if extra:
+        staged = staged.select("*", *[fn(F.col("header")).alias(name) for name, fn in extra])
+    names = [name for name, _ in extra]
     return (
-        staged.select(
-            *keep,
-            F.try_element_at("_recs", F.lit(1)).alias("header"),
-            F.posexplode(F.col("_recs")).alias("row_no", "fields"),
-        )
+        staged.select(*keep, "header", *names, F.posexplode(F.col("_recs")).alias("row_no", "fields"))
         .where(F.col("row_no") > 0)
         .withColumn("row_no", F.col("row_no").cast("long"))
     )
