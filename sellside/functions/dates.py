@@ -2,36 +2,22 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sellside.functions.text import strip, try_cast
 
-# English three-letter month abbreviations, January first.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
-# Date shapes accepted at the start of an export date cell, as (regex, order of
-# the captured year, month and day). Whatever follows the date is ignored.
+# Date shapes accepted at the start of an export date cell: a regex over the
+# whole cell and its rewrite into a strict pattern. Whatever follows the date is
+# ignored; yy means 20yy; month names are English abbreviations in any case.
 _EXPORT_DATE_SHAPES = [
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "ymd"),  # yyyy-M-d
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "mdy"),  # M/d/yyyy
-    (r"^([A-Za-z]{3})-([0-9]{1,2})-([0-9]{2})", "Mdyy"),  # MMM-d-yy, yy meaning 20yy
-    (r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})", "Mdy"),  # MMM d, yyyy
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?s:.*)$", "$1-$2-$3", "yyyy-M-d"),  # yyyy-M-d
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?s:.*)$", "$3-$1-$2", "yyyy-M-d"),  # M/d/yyyy
+    (r"^([A-Za-z]{3})-([0-9]{1,2})-([0-9]{2})(?s:.*)$", "20$3-$1-$2", "yyyy-MMM-d"),  # MMM-d-yy
+    (r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})(?s:.*)$", "$3-$1-$2", "yyyy-MMM-d"),  # MMM d, yyyy
 ]
 
 
-def _month_number(abbrev: Column) -> Column:
-    m = F.create_map(*[F.lit(x) for x in chain.from_iterable((n, i + 1) for i, n in enumerate(MONTHS))])
-    return F.try_element_at(m, F.lower(abbrev))
-
-
-def _assemble(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
-    return F.try_to_date(text, "yyyy-M-d")
-
-
 def export_date(raw: Column) -> Column:
     """The calendar date written at the start of an export cell, or NULL.
 
@@ -39,19 +25,10 @@ def export_date(raw: Column) -> Column:
     Impossible dates (2025-02-30) give NULL.
     """
     s = strip(raw)
-    parsed = []
-    for pattern, order in _EXPORT_DATE_SHAPES:
-        g = [F.regexp_extract(s, pattern, i) for i in (1, 2, 3)]
-        if order == "ymd":
-            y, m, d = g
-        elif order == "mdy":
-            m, d, y = g
-        else:
-            mon, d, y = g
-            m = _month_number(mon).cast("string")
-            if order == "Mdyy":
-                y = F.concat(F.lit("20"), y)
-        parsed.append(F.when(s.rlike(pattern), _assemble(y, m, d)))
+    parsed = [
+        F.when(s.rlike(pattern), F.try_to_date(F.regexp_replace(s, pattern, rewrite), fmt))
+        for pattern, rewrite, fmt in _EXPORT_DATE_SHAPES
+    ]
     return F.coalesce(*parsed)
 
 

@@ -110,7 +110,7 @@ def parse_records(
         parsed = F.transform(recs, lambda r: split_fields(r, sep))
     staged = df.select(*keep, parsed.alias("_recs")).select(
         *keep, "_recs", F.try_element_at("_recs", F.lit(1)).alias("header")
-    )
+    ).select("*", F.reverse(F.transform("header", lambda h: F.lower(strip(h)))).alias(HEADER_KEYS))
     extra = list((per_file or {}).items())
     if extra:
         staged = staged.select("*", *[fn(F.col("header")).alias(name) for name, fn in extra])
@@ -142,18 +142,19 @@ def explode_cells(records: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+# Per-file column: the header texts stripped and lower-cased, last first.
+HEADER_KEYS = "_header_keys"
+
+
 def header_index(header: Column, aliases: list[str]) -> Column:
     """1-based position of the first alias present among the headers.
 
     Headers are compared stripped and without case; when two headers match
-    the same alias, the later one wins. NULL when no alias is present.
+    the same alias, the later one wins. NULL when no alias is present. Inside
+    :func:`parse_records` the normalised header is computed once per file.
     """
-    keys = F.transform(header, lambda h: F.lower(strip(h)))
-    rev = F.reverse(keys)
-    picks = []
-    for alias in aliases:
-        pos = F.array_position(rev, F.lit(alias.lower()))
-        picks.append(F.when(pos > 0, F.size(keys) - pos + 1))
+    keys = F.col(HEADER_KEYS)
+    picks = [F.size(header) + 1 - F.nullif(F.array_position(keys, F.lit(a.lower())), F.lit(0)) for a in aliases]
     return F.coalesce(*picks).cast("int")
 
 
