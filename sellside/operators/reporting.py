@@ -175,3 +175,21 @@ def approx_sold_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> D
         F.col("_q")[0].cast("decimal(18,2)").alias("p50"),
         F.col("_q")[1].cast("decimal(18,2)").alias("p90"),
     )
+
+
+def days_to_sell_by_category(listings: DataFrame) -> DataFrame:
+    """How long sold listings took to sell, per category.
+
+    Sold rows with both dates and a sale on or after the list date count; rows
+    whose sale predates the listing are counted apart as ``inconsistent``.
+    """
+    sold = _sold(listings).where(F.col("list_date").isNotNull() & F.col("sold_date").isNotNull())
+    days = F.datediff("sold_date", "list_date")
+    ok = days >= 0
+    return sold.groupBy("category").agg(
+        F.count_if(ok).cast("long").alias("sold"),
+        F.avg(F.when(ok, days)).alias("avg_days"),
+        F.min(F.when(ok, days)).cast("long").alias("min_days"),
+        F.max(F.when(ok, days)).cast("long").alias("max_days"),
+        F.count_if(~ok).cast("long").alias("inconsistent"),
+    )

@@ -216,6 +216,23 @@ def approx_sold_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return R.approx_sold_price_quantiles(_listings(spark, tables_dir))
 
 
+def days_to_sell_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from listing to sale per category, with inconsistent dates counted apart."""
+    return R.days_to_sell_by_category(_listings(spark, tables_dir))
+
+
+DAYS_TO_SELL_BY_CATEGORY_SQL = """
+SELECT category,
+       CAST(count(*) FILTER (WHERE sold_date >= list_date) AS BIGINT) AS sold,
+       avg(sold_date - list_date) FILTER (WHERE sold_date >= list_date) AS avg_days,
+       CAST(min(sold_date - list_date) FILTER (WHERE sold_date >= list_date) AS BIGINT) AS min_days,
+       CAST(max(sold_date - list_date) FILTER (WHERE sold_date >= list_date) AS BIGINT) AS max_days,
+       CAST(count(*) FILTER (WHERE sold_date < list_date) AS BIGINT) AS inconsistent
+FROM listings WHERE status = 'sold' AND list_date IS NOT NULL AND sold_date IS NOT NULL
+GROUP BY category
+"""
+
+
 def export_listings_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every listing with net profit, newest first, as headered CSV.
 

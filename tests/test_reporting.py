@@ -26,6 +26,7 @@ CASES = [
     (P.profit_by_category_month, P.PROFIT_BY_CATEGORY_MONTH_SQL, False),
     (P.sell_through_by_category, P.SELL_THROUGH_BY_CATEGORY_SQL, False),
     (P.buyer_purchase_counts, P.BUYER_PURCHASE_COUNTS_SQL, False),
+    (P.days_to_sell_by_category, P.DAYS_TO_SELL_BY_CATEGORY_SQL, False),
 ]
 
 
