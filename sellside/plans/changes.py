@@ -66,7 +66,8 @@ def edit_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     holds are flagged in a side table rather than silently applied.
     """
     listings, changes = _inputs(spark, tables_dir)
-    edited = C.apply_edits(listings, C.edit_effects(C.distinct_changes(changes)))
+    edits = C.distinct_changes(changes.where(F.col("action") == "edit"), C.EDIT_INPUTS)
+    edited = C.apply_edits(listings, C.edit_effects(edits))
     path = out_dir or job_folder(spark, "edit_listings")
     written = sinks.write_table(edited, f"{path}/edited")
     sinks.write_table(C.edit_collisions(listings, written), f"{path}/collisions")
@@ -102,7 +103,8 @@ EDIT_LISTINGS_SQL = (
 def update_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counters plus deltas; fees, seller shipping and cost set where non-zero."""
     listings, changes = _inputs(spark, tables_dir)
-    return C.apply_metrics(listings, C.metric_effects(C.distinct_changes(changes)))
+    metrics = C.distinct_changes(changes.where(F.col("action") == "metrics"), C.METRIC_INPUTS)
+    return C.apply_metrics(listings, C.metric_effects(metrics))
 
 
 UPDATE_METRICS_SQL = """
@@ -128,7 +130,8 @@ FROM listings l JOIN x ON l.id = x.id
 def mark_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold listings with the latest sale's price, shipping, buyer, order and date."""
     listings, changes = _inputs(spark, tables_dir)
-    return C.apply_sales(listings, C.sale_effects(C.distinct_changes(changes)))
+    sales = C.distinct_changes(changes.where(F.col("action") == "sold"), C.SALE_INPUTS)
+    return C.apply_sales(listings, C.sale_effects(sales))
 
 
 MARK_SOLD_SQL = """
@@ -148,7 +151,8 @@ FROM listings l JOIN x ON l.id = x.id
 def relist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relisted listings: listed again, relists counted, list date restarted."""
     listings, changes = _inputs(spark, tables_dir)
-    return C.apply_relists(listings, C.relist_effects(C.distinct_changes(changes)))
+    relists = C.distinct_changes(changes.where(F.col("action") == "relist"), C.RELIST_INPUTS)
+    return C.apply_relists(listings, C.relist_effects(relists))
 
 
 RELIST_SQL = """
@@ -202,7 +206,7 @@ def top_changed_listings(spark: SparkSession, tables_dir: str, k: int = 20) -> D
     """The k listings with the most change requests (ties: lower id first)."""
     changes = load(spark, tables_dir, "listing_changes")
     counts = (
-        C.distinct_changes(changes.where(F.col("listing_id").isNotNull()))
+        C.distinct_changes(changes.where(F.col("listing_id").isNotNull()), ["change_id", "listing_id", "action"])
         .groupBy("listing_id")
         .agg(
             F.count(F.lit(1)).cast("long").alias("changes"),

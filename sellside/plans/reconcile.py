@@ -12,7 +12,7 @@ from sellside.operators import reporting
 from sellside.plans.runs import run_artifacts
 from sellside.session import job_folder
 from sellside.sources import sinks
-from sellside.sources.tables import load
+from sellside.sources.tables import load, load_if_present
 
 # Cutoff used by the since-filter jobs when the caller gives none.
 DEFAULT_SINCE = "2025-10-01"
@@ -56,16 +56,31 @@ def filter_since(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINC
     return items.where(F.col("changed_at").isNotNull() & (F.col("changed_at") >= cutoff))
 
 
-def load_local_items(spark: SparkSession, tables_dir: str, source: str = "files") -> DataFrame:
-    """The local side: the local item files, or the listings table."""
+_LOCAL_ITEM_SCHEMA = "file_id long, row_no long, id string, sku string, title string"
+
+
+def load_local_items(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """The local side of a reconciliation: the local item files, or the listings table.
+
+    ``source`` is 'files', 'table', or None for the files when they have
+    landed and the table otherwise. A source that has not landed gives no rows.
+    """
+    files = load_if_present(spark, tables_dir, "local_files")
+    if source is None:
+        source = "files" if files is not None else "table"
     if source == "files":
-        local = _local(spark, tables_dir)
+        if files is None:
+            return spark.createDataFrame([], _LOCAL_ITEM_SCHEMA)
+        local = X.local_records(files)
         return local.select(
             "file_id", "row_no", X.assigned_id(X.LOCAL_ID_COLUMNS).alias("id"),
             F.col("sku"), F.col("title"),
         )
     if source == "table":
-        return X.table_local_items(load(spark, tables_dir, "listings"))
+        listings = load_if_present(spark, tables_dir, "listings")
+        if listings is None:
+            return spark.createDataFrame([], _LOCAL_ITEM_SCHEMA)
+        return X.table_local_items(listings)
     raise ValueError("source must be 'files' or 'table'")
 
 

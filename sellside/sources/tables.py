@@ -24,3 +24,15 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def load_many(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [load(spark, tables_dir, n) for n in names]
+
+
+def load_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """Read a stored table, or None when it has not landed."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return load(spark, tables_dir, name)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise

@@ -66,7 +66,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         p = f"{tables_dir}/{t}.parquet"
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm_value(v):
