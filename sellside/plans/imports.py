@@ -16,6 +16,7 @@ from sellside import schema
 from sellside.operators import imports as I
 from sellside.operators.ordinal import with_ordinal
 from sellside.session import job_folder
+from sellside.sources import delimited as D
 from sellside.sources import sinks
 from sellside.sources.tables import load
 
@@ -102,16 +103,18 @@ def record_imports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return written.select("file_hash", "file_name", "imported_at", "new")
 
 
-def _insertions(spark: SparkSession, tables_dir: str, force: bool) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(fingerprints, chosen files, inserted rows with ids and all columns, stored listings)."""
+def _insertions(spark: SparkSession, tables_dir: str, force: bool):
+    """(fingerprints, chosen files, inserted rows, records parsed per chosen file, stored listings)."""
     listings = load(spark, tables_dir, "listings")
-    prints, chosen, inserted = I.import_batch(_files(spark, tables_dir), load(spark, tables_dir, "imports"), listings, force)
-    return prints, chosen, inserted, listings
+    prints, chosen, inserted, parsed = I.import_batch(
+        _files(spark, tables_dir), load(spark, tables_dir, "imports"), listings, force
+    )
+    return prints, chosen, inserted, parsed, listings
 
 
 def insert_ignore_listings(spark: SparkSession, tables_dir: str, force: bool = False, out_dir: str | None = None) -> DataFrame:
     """Append new-pair records to listings and write the new 28-column table."""
-    _, _, inserted, listings = _insertions(spark, tables_dir, force)
+    _, _, inserted, _, listings = _insertions(spark, tables_dir, force)
     path = out_dir or job_folder(spark, "insert_ignore_listings")
     added = sinks.write_table(inserted, f"{path}/inserted")
     new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
@@ -127,19 +130,13 @@ def import_exports(spark: SparkSession, tables_dir: str, force: bool = False, ou
     Writes ``listings`` (stored rows plus inserted rows with new ascending ids)
     and then ``imports`` (the ledger plus one row per newly imported hash).
     """
-    prints, chosen, inserted, listings = _insertions(spark, tables_dir, force)
+    prints, chosen, inserted, parsed, listings = _insertions(spark, tables_dir, force)
     path = out_dir or job_folder(spark, "import_exports")
     added = sinks.write_table(inserted, f"{path}/inserted")
     new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
     sinks.write_table(new_table, f"{path}/listings")
     ledger = load(spark, tables_dir, "imports")
     sinks.write_table(_ledger_with_ids(prints, ledger, only_hashes=chosen).drop("new"), f"{path}/imports")
-    return _outcomes(spark, tables_dir, prints, chosen, added)
-
-
-def _outcomes(spark: SparkSession, tables_dir: str, prints: DataFrame, chosen: DataFrame, added: DataFrame) -> DataFrame:
-    files = _files(spark, tables_dir)
-    parsed = I.records(files.join(chosen.select("file_id"), "file_id", "left_semi"))
     return I.file_outcomes(prints, chosen, parsed, added)
 
 
@@ -149,13 +146,13 @@ def import_counts(spark: SparkSession, tables_dir: str, force: bool = False, dry
     ``dry_run`` reports parsed records only and leaves the insert columns 0.
     """
     files = _files(spark, tables_dir)
-    parsed = I.records(files).groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("rows_parsed"))
+    parsed = files.select("file_id", D.data_record_count(F.col("content")).alias("rows_parsed"))
     listings = load(spark, tables_dir, "listings")
     total_before = listings.count()
     if dry_run:
         ins = files.select("file_id", F.lit(0).cast("long").alias("rows_inserted"))
     else:
-        _, _, inserted, _ = _insertions(spark, tables_dir, force)
+        _, _, inserted, _, _ = _insertions(spark, tables_dir, force)
         ins = inserted.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("rows_inserted"))
     per_file = (
         files.select("file_id")

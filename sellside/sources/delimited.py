@@ -64,6 +64,11 @@ def split_records(content: Column) -> Column:
     return F.filter(recs, lambda r: r != "")
 
 
+def data_record_count(content: Column) -> Column:
+    """Number of data records (records after the header) without splitting fields."""
+    return F.greatest(F.size(split_records(content)) - 1, F.lit(0)).cast("long")
+
+
 def sniff_delimiter(content: Column) -> Column:
     """Tab, semicolon or comma: whichever splits the header line into most fields.
 
