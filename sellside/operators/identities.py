@@ -27,21 +27,30 @@ def key_edges(listings: DataFrame) -> DataFrame:
 
 
 def link_identities(listings: DataFrame) -> DataFrame:
-    """id, group_id (lowest id of the connected group) and group_size."""
+    """id, group_id (lowest id of the connected group) and group_size.
+
+    Each round spreads the smallest label one hop (listing -> key -> listing)
+    and then lets every listing adopt its label's own label (pointer jumping),
+    so a long chain of shared SKUs and item ids closes in about log2(length)
+    rounds instead of one round per link.
+    """
     edges = key_edges(listings).checkpoint(eager=True)
     labels = listings.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     while True:
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         best = edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("best"))
+        spread = labels.join(best, "id", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label")
+        )
+        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("parent_label"))
         new = (
-            labels.join(best, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"))
+            spread.join(parent, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
+        labels = new
         if changed.isEmpty():
-            labels = new
             break
-        labels = new
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")

@@ -92,3 +92,16 @@ def test_link_identities_on_stored_listings(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/listings.parquet").select("id", "ebay_item_id", "sku").collect()]
     got = {r.id: (r.group_id, r.group_size) for r in P.link_listing_identities(spark, sf001).collect()}
     assert got == _brute_force_groups(rows)
+
+
+def test_link_identities_closes_long_chains(spark):
+    # A chain of 300 listings where each shares an item id with the next and a SKU with the one after.
+    rows = []
+    for i in range(1, 301):
+        item = f"I{(i + 1) // 2}" if i % 2 else f"I{i // 2}"
+        sku = f"S{(i - 1) // 2}" if i % 2 else f"S{i // 2}"
+        rows.append((i, item, sku, None, None, None, None))
+    got = {r.id: (r.group_id, r.group_size) for r in identities.link_identities(spark.createDataFrame(rows, DDL)).collect()}
+    want = _brute_force_groups(rows)
+    assert set(want.values()) == {(1, 300)}
+    assert got == want
