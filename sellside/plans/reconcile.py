@@ -57,20 +57,33 @@ def filter_since(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINC
 
 
 _LOCAL_ITEM_SCHEMA = "file_id long, row_no long, id string, sku string, title string"
+_WRITE_RESULT_SCHEMA = (
+    "result_id long, run_id long, item_key string, call string, ok boolean, result string, error string, "
+    "returned_at timestamp"
+)
 
 
-def load_local_items(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+def _missing_source(spark: SparkSession, name: str, deletes: bool) -> DataFrame:
+    if deletes:
+        raise FileNotFoundError(
+            f"the local source {name!r} has not landed; with deletes planned every remote item would look orphaned"
+        )
+    return spark.createDataFrame([], _LOCAL_ITEM_SCHEMA)
+
+
+def load_local_items(spark: SparkSession, tables_dir: str, source: str | None = None, deletes: bool = False) -> DataFrame:
     """The local side of a reconciliation: the local item files, or the listings table.
 
     ``source`` is 'files', 'table', or None for the files when they have
-    landed and the table otherwise. A source that has not landed gives no rows.
+    landed and the table otherwise. A source that has not landed gives no
+    rows, or raises when deletes are planned.
     """
     files = load_if_present(spark, tables_dir, "local_files")
     if source is None:
         source = "files" if files is not None else "table"
     if source == "files":
         if files is None:
-            return spark.createDataFrame([], _LOCAL_ITEM_SCHEMA)
+            return _missing_source(spark, "local_files", deletes)
         local = X.local_records(files)
         return local.select(
             "file_id", "row_no", X.assigned_id(X.LOCAL_ID_COLUMNS).alias("id"),
@@ -79,7 +92,7 @@ def load_local_items(spark: SparkSession, tables_dir: str, source: str | None =
     if source == "table":
         listings = load_if_present(spark, tables_dir, "listings")
         if listings is None:
-            return spark.createDataFrame([], _LOCAL_ITEM_SCHEMA)
+            return _missing_source(spark, "listings", deletes)
         return X.table_local_items(listings)
     raise ValueError("source must be 'files' or 'table'")
 
@@ -168,7 +181,9 @@ def reconcile_inventory(
     """
     started = _now()
     listings = load(spark, tables_dir, "listings")
-    results = load(spark, tables_dir, "write_results")
+    results = load_if_present(spark, tables_dir, "write_results")
+    if results is None:
+        results = spark.createDataFrame([], _WRITE_RESULT_SCHEMA)
     if run_id is None:
         run_id = results.agg(F.max("run_id")).first()[0]
     local_side = listings
