@@ -88,42 +88,55 @@ def sniff_delimiter(content: Column) -> Column:
     )
 
 
+def _split_by(record: Column, sep_col: Column, sep: str | None) -> Column:
+    if sep is not None:
+        return split_fields(record, sep)
+    return (
+        F.when(sep_col == "\t", split_fields(record, "\t"))
+        .when(sep_col == ";", split_fields(record, ";"))
+        .otherwise(split_fields(record, ","))
+    )
+
+
 def parse_records(
     df: DataFrame,
     keep: list[str],
     sep: str | None = ",",
     per_file: dict[str, Callable[[Column], Column]] | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """One row per data record of each file in ``df.content``.
 
     Columns: ``keep`` columns, ``row_no`` (1-based record ordinal after the
     header), ``header`` (array of header texts as written, mark removed),
     ``fields`` (array of field texts; '' for an empty field) and one column per
-    ``per_file`` entry, computed from the header once per file before the
-    records are exploded (header positions, file kinds). ``sep=None`` sniffs
-    each file's own delimiter.
+    ``per_file`` entry, computed from the header once per file (header
+    positions, file kinds). ``sep=None`` sniffs each file's own delimiter.
+
+    Records are cut per file in one linear pass; with ``spread`` they are then
+    hash-distributed by (file, record) so that field splitting and everything
+    downstream runs in parallel even when a few files hold most of the data.
+    The first ``keep`` column must identify the file.
     """
-    recs = split_records(F.col("content"))
-    if sep is None:
-        delim = sniff_delimiter(F.col("content"))
-        parsed = (
-            F.when(delim == "\t", F.transform(recs, lambda r: split_fields(r, "\t")))
-            .when(delim == ";", F.transform(recs, lambda r: split_fields(r, ";")))
-            .otherwise(F.transform(recs, lambda r: split_fields(r, ",")))
-        )
-    else:
-        parsed = F.transform(recs, lambda r: split_fields(r, sep))
-    staged = df.select(*keep, parsed.alias("_recs")).select(
-        *keep, "_recs", F.try_element_at("_recs", F.lit(1)).alias("header")
-    ).select("*", F.reverse(F.transform("header", lambda h: F.lower(strip(h)))).alias(HEADER_KEYS))
+    content = F.col("content")
+    sep_col = sniff_delimiter(content) if sep is None else F.lit(sep)
+    staged = df.select(*keep, split_records(content).alias("_recs"), sep_col.alias("_sep"))
+    header = _split_by(F.try_element_at("_recs", F.lit(1)), F.col("_sep"), sep)
+    staged = staged.select(*keep, "_recs", "_sep", header.alias("header")).select(
+        "*", F.reverse(F.transform("header", lambda h: F.lower(strip(h)))).alias(HEADER_KEYS)
+    )
     extra = list((per_file or {}).items())
     if extra:
         staged = staged.select("*", *[fn(F.col("header")).alias(name) for name, fn in extra])
     names = [name for name, _ in extra]
-    return (
-        staged.select(*keep, "header", *names, F.posexplode(F.col("_recs")).alias("row_no", "fields"))
-        .where(F.col("row_no") > 0)
-        .withColumn("row_no", F.col("row_no").cast("long"))
+    recs = staged.select(
+        *keep, "_sep", "header", *names, F.posexplode(F.col("_recs")).alias("row_no", "_raw")
+    ).where(F.col("row_no") > 0)
+    if spread:
+        recs = recs.repartition(F.col(keep[0]), F.col("row_no"))
+    return recs.select(
+        *keep, "header", *names, F.col("row_no").cast("long").alias("row_no"),
+        _split_by(F.col("_raw"), F.col("_sep"), sep).alias("fields"),
     )
 
 
@@ -155,8 +168,9 @@ def header_index(header: Column, aliases: list[str]) -> Column:
     """1-based position of the first alias present among the headers.
 
     Headers are compared stripped and without case; when two headers match
-    the same alias, the later one wins. NULL when no alias is present. Inside
-    :func:`parse_records` the normalised header is computed once per file.
+    the same alias, the later one wins. NULL when no alias is present. Use it
+    in a ``per_file`` lookup of :func:`parse_records`, which provides the
+    normalised header (computed once per file).
     """
     keys = F.col(HEADER_KEYS)
     picks = [F.size(header) + 1 - F.nullif(F.array_position(keys, F.lit(a.lower())), F.lit(0)) for a in aliases]
