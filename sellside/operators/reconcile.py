@@ -51,7 +51,7 @@ def local_records(local_files: DataFrame) -> DataFrame:
     """One row per local record: file_id, file_name, row_no and one text column
     per known header (NULL when the file lacks the header; '' for an empty field)."""
     per_file = {f"ix_{c}": (lambda h, c=c: D.exact_header_index(h, c)) for c in LOCAL_COLUMNS}
-    recs = D.parse_records(local_files, ["file_id", "file_name"], ",", per_file)
+    recs = D.parse_records(local_files, ["file_id", "file_name"], ",", per_file, spread=True)
     cols = [D.field_at(F.col("fields"), F.col(f"ix_{c}")).alias(c) for c in LOCAL_COLUMNS]
     return recs.select("file_id", "file_name", "row_no", *cols)
 
@@ -110,7 +110,7 @@ def table_local_items(listings: DataFrame) -> DataFrame:
 def report_records(report_files: DataFrame) -> DataFrame:
     """Report records parsed with each file's own delimiter (headers as written)."""
     per_file = {f"ix_{f}": (lambda h, a=a: D.header_index(h, a)) for f, a in REPORT_ALIASES.items()}
-    return D.parse_records(report_files, ["report_id", "file_name", "snapshot_date"], None, per_file)
+    return D.parse_records(report_files, ["report_id", "file_name", "snapshot_date"], None, per_file, spread=True)
 
 
 def report_cells(report_files: DataFrame) -> DataFrame:

@@ -98,12 +98,24 @@ def _split_by(record: Column, sep_col: Column, sep: str | None) -> Column:
     )
 
 
+def spread_files(df: DataFrame, file_col: str) -> DataFrame:
+    """Spread file rows over the cluster when the input has fewer partitions than cores.
+
+    A large landed table already arrives in many splits and is left alone; a
+    small table stored as one file would otherwise parse every file in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, F.col(file_col))
+    return df
+
+
 def parse_records(
     df: DataFrame,
     keep: list[str],
     sep: str | None = ",",
     per_file: dict[str, Callable[[Column], Column]] | None = None,
-    spread: bool = True,
+    spread: bool = False,
 ) -> DataFrame:
     """One row per data record of each file in ``df.content``.
 
@@ -113,11 +125,13 @@ def parse_records(
     ``per_file`` entry, computed from the header once per file (header
     positions, file kinds). ``sep=None`` sniffs each file's own delimiter.
 
-    Records are cut per file in one linear pass; with ``spread`` they are then
+    Files are spread over the cluster (see :func:`spread_files`) and records
+    are cut per file in one linear pass. With ``spread`` the records are then
     hash-distributed by (file, record) so that field splitting and everything
-    downstream runs in parallel even when a few files hold most of the data.
-    The first ``keep`` column must identify the file.
+    downstream runs in parallel even when a few large files hold most of the
+    data. The first ``keep`` column must identify the file.
     """
+    df = spread_files(df, keep[0])
     content = F.col("content")
     sep_col = sniff_delimiter(content) if sep is None else F.lit(sep)
     staged = df.select(*keep, split_records(content).alias("_recs"), sep_col.alias("_sep"))
