@@ -178,24 +178,30 @@ def explode_cells(records: DataFrame, keep: list[str]) -> DataFrame:
 HEADER_KEYS = "_header_keys"
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def header_index(header: Column, aliases: list[str]) -> Column:
     """1-based position of the first alias present among the headers.
 
     Headers are compared stripped and without case; when two headers match
     the same alias, the later one wins. NULL when no alias is present. Use it
     in a ``per_file`` lookup of :func:`parse_records`, which provides the
-    normalised header (computed once per file).
+    normalised header (computed once per file). The lookup is one SQL
+    expression, so building it costs one call into the JVM.
     """
-    keys = F.col(HEADER_KEYS)
-    picks = [F.size(header) + 1 - F.nullif(F.array_position(keys, F.lit(a.lower())), F.lit(0)) for a in aliases]
-    return F.coalesce(*picks).cast("int")
+    del header
+    picks = ", ".join(
+        f"size(header) + 1 - nullif(array_position({HEADER_KEYS}, {_sql_text(a.lower())}), 0)" for a in aliases
+    )
+    return F.expr(f"CAST(coalesce({picks}) AS INT)")
 
 
 def exact_header_index(header: Column, name: str) -> Column:
     """1-based position of the last header exactly equal to ``name``, or NULL."""
-    rev = F.reverse(header)
-    pos = F.array_position(rev, F.lit(name))
-    return F.when(pos > 0, F.size(header) - pos + 1).cast("int")
+    del header
+    return F.expr(f"CAST(size(header) + 1 - nullif(array_position(reverse(header), {_sql_text(name)}), 0) AS INT)")
 
 
 def field_at(fields: Column, index: Column) -> Column:
