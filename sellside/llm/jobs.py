@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellside.llm.language import language_of, train_profiles
 from sellside.llm.quality import quality_score, train_quality
+from sellside.llm.toxicity import toxicity_score, train_toxicity
 from sellside.llm.work import fold_of, table
 
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +22,22 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", (fold_of(F.col("doc_id"), 5) == 0).alias("held_out"), score("text").alias("score")
     ).withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score, predicted."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    weights = train_toxicity(docs, labels.where(fold_of(F.col("doc_id"), 5) != 0))
+    score = toxicity_score(weights, spark)
+    return docs.select(
+        "doc_id", (fold_of(F.col("doc_id"), 5) == 0).alias("held_out"), score("text").alias("score")
+    ).withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document: doc_id, held_out, lang_pred, score."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    predict = language_of(train_profiles(docs.where(~held_out)), spark)
+    found = docs.select("doc_id", held_out.alias("held_out"), predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -60,7 +60,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Tokens:
-    """Tokens of ``n_texts`` texts in order: hash of the lower-cased token, place in the text, class and shape."""
+    """Tokens of ``n_texts`` texts in order: hash of the lower-cased token, place in the text, class and shape.
+
+    ``prefixes`` has, by length, the hash of each token's first characters; shorter tokens have 0 there.
+    """
 
     n_texts: int
     text: np.ndarray
@@ -69,13 +72,14 @@ class Tokens:
     end: np.ndarray
     kind: np.ndarray
     shape: np.ndarray
+    prefixes: dict[int, np.ndarray]
 
     def bounds(self) -> np.ndarray:
         """Where each text's tokens begin, with the total as last value."""
         return np.searchsorted(self.text, np.arange(self.n_texts + 1))
 
 
-def tokenize(texts: Sequence[str], marks: bool = False) -> Tokens:
+def tokenize(texts: Sequence[str], marks: bool = False, prefixes: Sequence[int] = ()) -> Tokens:
     """Words (runs of letters, digits and ``_``) and, if asked for, runs of other marks."""
     classes, lower, kinds = _characters()
     codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -97,6 +101,10 @@ def tokenize(texts: Sequence[str], marks: bool = False) -> Tokens:
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(value * power[: len(codes)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    heads = {}
+    for k in prefixes:
+        stop = np.minimum(starts + k, len(codes))
+        heads[k] = np.where(stop <= ends, mix((total[stop] - total[starts]) * inverse[starts] + np.uint64(k)), np.uint64(0))
     kind_of = kinds[low]
     uppers = np.zeros(len(codes) + 1, np.int64)
     np.cumsum(kind_of == 1, out=uppers[1:])
@@ -104,7 +112,7 @@ def tokenize(texts: Sequence[str], marks: bool = False) -> Tokens:
     shape = np.where((n_upper == ends - starts) & long, UPPER, np.where(kind_of[starts] == 1, TITLE, LOWER))
     shape = np.where(kind_of[starts] == 2, DIGITS, shape).astype(np.uint8)
     text = np.searchsorted(first, starts, "right") - 1
-    return Tokens(len(texts), text, hashes, starts - first[text], ends - first[text], cls[starts], shape)
+    return Tokens(len(texts), text, hashes, starts - first[text], ends - first[text], cls[starts], shape, heads)
 
 
 def chunks(texts: Sequence[str | None]) -> Iterator[list[str]]:
