@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellside.llm.decontamination import find_leaks
 from sellside.llm.language import language_of, train_profiles
+from sellside.llm.packing import cut_documents, pack_pieces, read_vocabulary
+from sellside.llm.personal import BASE_KINDS, find_personal_data, spans_text
 from sellside.llm.quality import quality_score, train_quality
 from sellside.llm.toxicity import toxicity_score, train_toxicity
 from sellside.llm.work import fold_of, table
@@ -41,3 +44,24 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     predict = language_of(train_profiles(docs.where(~held_out)), spark)
     found = docs.select("doc_id", held_out.alias("held_out"), predict(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces with their place in a training sequence and the CRC-32 of their ids."""
+    pieces = cut_documents(table(spark, tables_dir, "documents"), read_vocabulary(tokenizer_dir))
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, copied or re-parameterised: one row per document and item."""
+    return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of rule-based spans, their digest, and all spans of every document."""
+    found = find_personal_data(table(spark, tables_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    digest = F.sha2(spans_text(F.col("base")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
