@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellside.llm.decontamination import find_leaks
 from sellside.llm.language import language_of, train_profiles
+from sellside.llm.lines import repeated_lines
 from sellside.llm.packing import cut_documents, pack_pieces, read_vocabulary
 from sellside.llm.personal import BASE_KINDS, find_personal_data, spans_text
 from sellside.llm.quality import quality_score, train_quality
@@ -65,3 +66,9 @@ def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     digest = F.sha2(spans_text(F.col("base")).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with lines that occur earlier in the corpus: doc_id, the lines' numbers and their count."""
+    found = repeated_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "lines", F.size("lines").cast("long").alias("n_lines"))
