@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from sellside.llm.decontamination import find_leaks
 from sellside.llm.language import language_of, train_profiles
 from sellside.llm.lines import repeated_lines
+from sellside.llm.near_duplicates import near_duplicates
 from sellside.llm.packing import cut_documents, pack_pieces, read_vocabulary
 from sellside.llm.personal import BASE_KINDS, find_personal_data, spans_text
 from sellside.llm.quality import quality_score, train_quality
 from sellside.llm.toxicity import toxicity_score, train_toxicity
+from sellside.llm.vectors import similar_vectors
 from sellside.llm.work import fold_of, table
 
 QUALITY_THRESHOLD = 0.3
@@ -72,3 +74,13 @@ def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with lines that occur earlier in the corpus: doc_id, the lines' numbers and their count."""
     found = repeated_lines(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "lines", F.size("lines").cast("long").alias("n_lines"))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with mostly the same five-word sequences."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with nearly the same direction."""
+    return similar_vectors(table(spark, tables_dir, "embeddings"))
