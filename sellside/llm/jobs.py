@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellside.llm.decontamination import find_leaks
 from sellside.llm.language import language_of, train_profiles
+from sellside.llm.licenses import find_licenses
 from sellside.llm.lines import repeated_lines
 from sellside.llm.near_duplicates import near_duplicates
 from sellside.llm.packing import cut_documents, pack_pieces, read_vocabulary
@@ -84,3 +85,8 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label with nearly the same direction."""
     return similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a known licence text or notice."""
+    return find_licenses(table(spark, tables_dir, "documents"))
