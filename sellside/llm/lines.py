@@ -3,7 +3,7 @@
 Two lines within ``edits`` edits share at least one of ``edits + 1`` even segments,
 at nearly the same place. Every distinct line is indexed by its own segments and
 probes the segments that lines of its length, or up to ``edits`` shorter, could
-have. Pairs that meet are verified by edit distance.
+have. Lines that meet are verified by banded edit distance.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from sellside.llm.work import stored, text_of
 
 EDITS = 2
 MIN_CHARS = 30
-MAX_BROADCAST_LINES = 1_000_000
+BLOCK = 64
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -56,25 +57,43 @@ def segment_keys(line: Column, edits: int = EDITS) -> tuple[Column, Column]:
     return F.array(*own), F.array(*probes)
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (a, b) of hashes ``h1`` of distinct lines within ``edits`` edits, each pair once."""
+def late_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Hashes ``h1`` of distinct lines that have another line within ``edits`` edits before them.
+
+    ``firsts`` gives each line's first place. A popular key could pair all its lines
+    with each other, so pairs are never listed: the lines of one side are gathered in
+    blocks of about ``BLOCK``, and each line of the other side asks whole blocks for
+    an earlier, similar line.
+    """
     own, probes = segment_keys(F.col("line"), edits)
     keyed = lines.select("h1", own.alias("own"), probes.alias("probes")).groupBy("h1").agg(
         F.first("own").alias("own"), F.first("probes").alias("probes")
     )
     keyed = stored(keyed, "line-keys")
-    index = keyed.select(F.col("h1").alias("a"), F.explode("own").alias("key"))
-    probing = keyed.select(F.col("h1").alias("b"), F.explode("probes").alias("key"))
-    met = stored(index.join(probing, "key").where("a != b").select("a", "b").distinct(), "line-pairs")
-    wanted = met.select(F.explode(F.array("a", "b")).alias("h1")).distinct()
-    if met.count() <= MAX_BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = stored(lines.select("h1", "line").join(wanted, "h1", "left_semi").dropDuplicates(["h1"]), "line-texts")
-    both = met.join(texts.select(F.col("h1").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("h1").alias("b"), F.col("line").alias("line_b")), "b"
+    entries = keyed.select("h1", F.explode("own").alias("key"), F.lit(True).alias("indexed")).unionByName(
+        keyed.select("h1", F.explode("probes").alias("key"), F.lit(False).alias("indexed"))
     )
-    close = both.where(F.levenshtein("line_a", "line_b", edits) >= 0)
-    return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    met = entries.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("indexed").alias("indexed"))
+    met = stored(met.where("indexed and low < high").select("key"), "line-meetings")
+    entries = stored(entries.join(_small(met), "key", "left_semi").distinct(), "line-entries")
+    wanted = stored(entries.select("h1").distinct(), "met-lines")
+    texts = lines.select("h1", "line").join(_small(wanted), "h1", "left_semi").dropDuplicates(["h1"])
+    texts = stored(texts.join(firsts.select("h1", "first"), "h1"), "line-texts")
+
+    late = []
+    for side in (True, False):
+        held, asking = (entries.where(F.col("indexed") == x).select("key", "h1") for x in (side, not side))
+        blocks = held.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+        held = held.join(blocks, "key").join(texts, "h1").groupBy("key", F.pmod(F.xxhash64("h1"), "blocks").alias("block"))
+        held = held.agg(F.collect_list(F.struct("first", "line")).alias("held"))
+        earlier = F.exists("held", lambda x: (x["first"] < F.col("first")) & (F.levenshtein(x["line"], F.col("line"), edits) >= 0))
+        late.append(asking.join(texts, "h1").join(held, "key").where(earlier).select("h1"))
+    return late[0].unionByName(late[1]).distinct()
+
+
+def _small(keys: DataFrame) -> DataFrame:
+    """Marked for broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -89,12 +108,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     places = stored(lines.select("doc_id", "line_no", "h1", "h2"), "line-places")
     firsts = places.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = stored(firsts, "line-firsts")
-    pairs = stored(similar_lines(lines, edits), "similar-lines")
-    other = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    first_a = firsts.select(F.col("h1").alias("a"), F.col("first").alias("first_a"))
-    first_b = firsts.select(F.col("h1").alias("b"), F.col("first").alias("first_b"))
-    late = other.join(first_a, "a").join(first_b, "b").where("first_b < first_a").select(F.col("a").alias("h1")).distinct()
-    judged = firsts.join(late.withColumn("late", F.lit(True)), "h1", "left").where("n > 1 or late")
+    late = stored(late_lines(lines, firsts, edits), "late-lines").withColumn("late", F.lit(True))
+    judged = firsts.join(late, "h1", "left").where("n > 1 or late")
     gone = places.join(judged, ["h1", "h2"]).where(F.col("late") | (F.struct("doc_id", "line_no") != F.col("first")))
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
 
