@@ -26,26 +26,28 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that it reaches, for every end of ``edges`` (long columns a and b).
 
-    Labels move along links and then to their label's own label, so a long chain
-    closes in about as many rounds as its length has binary digits. Each round is
-    stored; the last one changed no label.
+    Every id points to its smallest neighbour or itself, and pointers are followed
+    until all end at such a local minimum. Links then shrink to those between
+    different minima, which are at most half as many ids, until none is left.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(both.where("a != b").distinct(), "links")
-    labels = stored(both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("id"), F.least("a", "low").alias("component")), "labels")
-
-    def total(df: DataFrame):
-        return df.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-
-    before = total(labels)
-    while before is not None:
-        known = labels.select(F.col("id").alias("b"), F.col("component").alias("near"))
-        near = both.join(known, "b").groupBy(F.col("a").alias("id")).agg(F.min("near").alias("near"))
-        moved = labels.join(near, "id").select("id", F.least("component", "near").alias("component"))
-        jump = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        labels = stored(moved.join(jump, "component", "left").select("id", F.least("component", F.coalesce("further", "component")).alias("component")), "labels")
-        after = total(labels)
-        if after == before:
-            break
-        before = after
-    return labels
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    edges = stored(edges.where("a != b").select(*pair).distinct(), "links")
+    found = None
+    while found is None or not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = both.groupBy("a").agg(F.min("b").alias("low"))
+        points = stored(near.select(F.col("a").alias("id"), F.least("a", "low").alias("component"), F.lit(True).alias("moved")), "pointers")
+        while not points.where("moved").isEmpty():
+            up = points.select(F.col("id").alias("component"), F.col("component").alias("up"))
+            further = points.join(up, "component")
+            points = stored(further.select("id", F.col("up").alias("component"), (F.col("up") != F.col("component")).alias("moved")), "pointers")
+        ends = points.select("id", "component")
+        if found is None:
+            found = ends
+        else:
+            later = ends.select(F.col("id").alias("component"), F.col("component").alias("later"))
+            found = stored(found.join(later, "component", "left").select("id", F.coalesce("later", "component").alias("component")), "components")
+        to_a, to_b = (ends.select(F.col("id").alias(x), F.col("component").alias(f"{x}_end")) for x in ("a", "b"))
+        ended = edges.join(to_a, "a").join(to_b, "b").select(F.col("a_end").alias("a"), F.col("b_end").alias("b"))
+        edges = stored(ended.where("a != b").select(*pair).distinct(), "links")
+    return found

@@ -16,7 +16,7 @@ import numpy as np
 
 SPACE, WORD, MARK = 0, 1, 2
 LOWER, TITLE, UPPER, DIGITS = 1, 2, 3, 4
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WRAP = 1 << 64
 
@@ -93,7 +93,7 @@ def tokenize(texts: Sequence[str], marks: bool = False, prefixes: Sequence[int]
     starts = edge[cls[edge] != SPACE] if len(edge) else edge
     stops = np.append(edge, len(cls))
     ends = stops[np.searchsorted(stops, starts, "right")]
-    size = 1 << max(20, int(len(codes) + 1).bit_length())
+    size = 1 << max(19, int(len(codes) + 1).bit_length())
     power, inverse = _powers(size)
     value = np.where(codes < 65535, lower[low], codes).astype(np.uint64) + np.uint64(0x51)
     value = value * np.uint64(0xD6E8FEB86659FD93)
@@ -116,7 +116,7 @@ def tokenize(texts: Sequence[str], marks: bool = False, prefixes: Sequence[int]
 
 
 def chunks(texts: Sequence[str | None]) -> Iterator[list[str]]:
-    """The texts in order, nulls as empty, in lists of about a million characters (longer texts stand alone)."""
+    """The texts in order, nulls as empty, in lists of about half a million characters (longer texts stand alone)."""
     part: list[str] = []
     size = 0
     for t in texts:
