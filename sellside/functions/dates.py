@@ -39,6 +39,13 @@ _ISO_DATETIME = (
     r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
+# Basic forms (20251002T101112) and a decimal comma, rewritten to the extended form.
+_BASIC_FORMS = [
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})(?=$|[T ])", "$1-$2-$3"),
+    (r"([T ][0-9]{2})([0-9]{2})([0-9]{2})(?=$|[.,Z+-])", "$1:$2:$3"),
+    (r"([T ][0-9]{2})([0-9]{2})(?=$|[Z+-])", "$1:$2"),
+    (r"(:[0-9]{2}),([0-9])", "$1.$2"),
+]
 # A zone right after HH:mm (no seconds), which Spark's cast does not take.
 _MINUTES_THEN_ZONE = r"([T ][0-9]{2}:[0-9]{2})(Z|[+-])"
 
@@ -50,6 +57,8 @@ def iso_timestamp(raw: Column) -> Column:
     NULL, as do impossible dates. The session time zone must be UTC.
     """
     s = strip(raw)
+    for basic, extended in _BASIC_FORMS:
+        s = F.regexp_replace(s, basic, extended)
     fixed = F.regexp_replace(s, _MINUTES_THEN_ZONE, "$1:00$2")
     return F.when(s.rlike(_ISO_DATETIME), try_cast(fixed, "timestamp"))
 

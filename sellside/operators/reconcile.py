@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sellside.functions import numbers
 from sellside.functions.dates import iso_timestamp, utc_midnight
 from sellside.functions.status import normalize_status
-from sellside.functions.text import blank_to_null, present, strip
+from sellside.functions.text import blank_to_null, present, strip, try_cast
 from sellside.operators.ordinal import with_ordinal
 from sellside.operators.runs import outcome_action
 from sellside.sources import delimited as D
@@ -145,27 +145,29 @@ def remote_items(report_files: DataFrame) -> DataFrame:
 
 
 def report_number_texts(report_files: DataFrame) -> DataFrame:
-    """Distinct price and quantity texts under the chosen aliases, with their cleaned number."""
-    recs = report_records(report_files)
-    vals = recs.select(
-        F.explode(F.array(
-            F.struct(_report_pick("price").alias("raw"), F.lit("price").alias("kind")),
-            F.struct(_report_pick("sold").alias("raw"), F.lit("quantity").alias("kind")),
-            F.struct(_report_pick("available").alias("raw"), F.lit("quantity").alias("kind")),
-        )).alias("v")
-    ).select("v.raw", "v.kind").where(F.col("raw").isNotNull()).distinct()
+    """Distinct price and quantity texts under any of their aliases, with their cleaned number."""
+    kinds = {"price": "price", "sold": "quantity", "available": "quantity"}
+    aliases = [(f"ix_{field}_{n}", kind, alias) for field, kind in kinds.items() for n, alias in enumerate(REPORT_ALIASES[field])]
+    per_file = {name: (lambda h, a=alias: D.header_index(h, [a])) for name, _, alias in aliases}
+    recs = D.parse_records(report_files, ["report_id"], None, per_file, spread=True)
+    texts = [
+        F.struct(blank_to_null(D.field_at(F.col("fields"), F.col(name))).alias("raw"), F.lit(kind).alias("kind"))
+        for name, kind, _ in aliases
+    ]
+    vals = recs.select(F.explode(F.array(*texts)).alias("v"))
+    vals = vals.select("v.raw", "v.kind").where(F.col("raw").isNotNull()).distinct()
     number = F.when(F.col("kind") == "price", numbers.report_price(F.col("raw"))).otherwise(
-        numbers.report_quantity(F.col("raw")).cast("decimal(18,2)")
+        try_cast(numbers.report_quantity(F.col("raw")), "decimal(18,2)")
     )
     return vals.select("raw", "kind", number.cast("decimal(18,2)").alias("number"))
 
 
-def snapshot(remote: DataFrame, snapshot_date: str | None) -> DataFrame:
-    """Remote items of one snapshot (the latest when no date is given)."""
+def snapshot(report_files: DataFrame, snapshot_date: str | None) -> DataFrame:
+    """The files of one snapshot (the latest one landed when no date is given), chosen before any is parsed."""
     if snapshot_date is None:
-        latest = remote.agg(F.max("snapshot_date").alias("d")).first()["d"]
-        return remote.where(F.col("snapshot_date") == F.lit(latest))
-    return remote.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+        latest = report_files.agg(F.max("snapshot_date").alias("d")).first()["d"]
+        return report_files.where(F.col("snapshot_date") == F.lit(latest).cast("date"))
+    return report_files.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
 
 
 def last_per_key(items: DataFrame, source_col: str) -> DataFrame:

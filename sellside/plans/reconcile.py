@@ -26,6 +26,10 @@ def _remote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.remote_items(load(spark, tables_dir, "report_files"))
 
 
+def _snapshot(spark: SparkSession, tables_dir: str, snapshot_date: str | None) -> DataFrame:
+    return X.remote_items(X.snapshot(load(spark, tables_dir, "report_files"), snapshot_date))
+
+
 # ---------------------------------------------------------------- local side
 
 
@@ -121,7 +125,7 @@ def clean_report_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_item_per_key(spark: SparkSession, tables_dir: str, snapshot_date: str | None = None) -> DataFrame:
     """The last item read per sync key on each side."""
     local = X.with_ids_and_keys(_local(spark, tables_dir)).select("sync_key", "file_name", "file_id", "row_no")
-    remote = X.snapshot(_remote(spark, tables_dir), snapshot_date).select("sync_key", "file_name", "report_id", "row_no")
+    remote = _snapshot(spark, tables_dir, snapshot_date).select("sync_key", "file_name", "report_id", "row_no")
     lo = X.last_per_key(local, "file_id").select(F.lit("local").alias("side"), "sync_key",
                                                   F.col("_last.source_id").alias("source_id"), F.col("_last.row_no").alias("row_no"))
     re_ = X.last_per_key(remote, "report_id").select(F.lit("remote").alias("side"), "sync_key",
@@ -131,24 +135,24 @@ def last_item_per_key(spark: SparkSession, tables_dir: str, snapshot_date: str |
 
 def match_local_remote(spark: SparkSession, tables_dir: str, snapshot_date: str | None = None) -> DataFrame:
     """Every distinct local key with its remote record count."""
-    remote = X.snapshot(_remote(spark, tables_dir), snapshot_date)
+    remote = _snapshot(spark, tables_dir, snapshot_date)
     return X.match(load(spark, tables_dir, "listings"), remote)
 
 
 def find_remote_orphans(spark: SparkSession, tables_dir: str, snapshot_date: str | None = None) -> DataFrame:
     """Remote keys no stored listing has: the delete candidates."""
-    remote = X.snapshot(_remote(spark, tables_dir), snapshot_date)
+    remote = _snapshot(spark, tables_dir, snapshot_date)
     return X.orphans(load(spark, tables_dir, "listings"), remote)
 
 
 def diff_matched_fields(spark: SparkSession, tables_dir: str, snapshot_date: str | None = None) -> DataFrame:
     """Fields whose local and remote values disagree, for keys on both sides."""
-    remote = X.snapshot(_remote(spark, tables_dir), snapshot_date)
+    remote = _snapshot(spark, tables_dir, snapshot_date)
     return X.field_diffs(load(spark, tables_dir, "listings"), remote)
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _record_run(spark: SparkSession, path: str, source: str, outcomes: DataFrame, started: dt.datetime) -> DataFrame:
@@ -191,7 +195,7 @@ def reconcile_inventory(
         cutoff = X.since_cutoff(since)
         view = reporting.listings_for_sync(listings).where(F.col("updated_at") >= cutoff).select("id")
         local_side = listings.join(view, "id", "left_semi")
-    remote = X.snapshot(_remote(spark, tables_dir), snapshot_date)
+    remote = _snapshot(spark, tables_dir, snapshot_date)
     path = out_dir or job_folder(spark, "reconcile_inventory")
     outcomes = sinks.write_table(X.plan_outcomes(local_side, listings, remote, results, run_id, deletes), f"{path}/outcomes")
     _record_run(spark, path, "sync", outcomes, started)

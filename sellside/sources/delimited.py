@@ -6,7 +6,8 @@ Spark with regular expressions, so no file passes through the driver and no
 Python runs per row:
 
 1. records: the content is cut into records by a regex that treats quoted
-   fields as opaque, so quoted line breaks and doubled quotes survive. CRLF and
+   fields as opaque, so quoted line breaks and doubled quotes survive. A quote
+   opens a quoted field only as its first character (an inch mark does not). CRLF and
    LF both end a record; blank lines give no record.
 2. fields: each record is cut into raw fields by a regex anchored with ``\\G``
    so fields are consumed left to right; quoted fields are then unquoted.
@@ -29,41 +30,63 @@ from sellside.functions.text import strip
 
 _BOM = "^\ufeff"
 
-# One record: a run of quoted chunks and unquoted non-line-break characters.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)'
-
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t"}
 
 
+def _field(sep: str, ends: str = "") -> str:
+    """One raw field: quoted if its first character is a quote, which elsewhere is plain text.
+
+    Text after the closing quote still belongs to the field; an unclosed quote runs to the end.
+    """
+    s = r"\t" if sep == "\t" else sep
+    return f'(?:"(?:[^"]++|"")*+"?+[^{s}{ends}]*+|[^{s}{ends}]*+)'
+
+
+def record_pattern(sep: str = ",") -> str:
+    """One record: fields and separators up to a line break outside quotes."""
+    s = r"\t" if sep == "\t" else sep
+    field = _field(sep, r"\r\n")
+    return f"({field}(?:{s}{field})*+)"
+
+
 def _field_pattern(sep: str) -> str:
     # Matched against the record with one separator prepended, so every field
     # starts with a separator and the end of the record gives no empty match.
     s = r"\t" if sep == "\t" else sep
-    return r'\G' + s + r'("(?:[^"]++|"")*+"(?=' + s + r'|$)|[^' + s + r"]*+)"
+    return rf"\G{s}({_field(sep)})"
 
 
 def _unquote(f: Column) -> Column:
-    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-    inner = f.substr(F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    inner = F.regexp_extract(f, r'^"((?:[^"]++|"")*+)', 1)
+    after = F.regexp_extract(f, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
+    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+    return F.when(f.startswith('"'), text).otherwise(f)
+
+
+def _raw_fields(record: Column, sep: str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(_field_pattern(sep)), 1)
 
 
 def split_fields(record: Column, sep: str) -> Column:
-    """Raw field texts of one record, unquoted; '' for empty fields."""
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(_field_pattern(sep)), 1)
-    return F.transform(raw, _unquote)
+    """Field texts of one record, unquoted; '' for empty fields."""
+    return F.transform(_raw_fields(record, sep), _unquote)
 
 
 def strip_bom(content: Column) -> Column:
     return F.regexp_replace(content, _BOM, "")
 
 
-def split_records(content: Column) -> Column:
+def split_records(content: Column, sep: str = ",") -> Column:
     """Non-blank records of a text, in order, still quoted."""
-    recs = F.regexp_extract_all(strip_bom(content), F.lit(RECORD_PATTERN), 1)
+    recs = F.regexp_extract_all(strip_bom(content), F.lit(record_pattern(sep)), 1)
     return F.filter(recs, lambda r: r != "")
 
 
+def first_record(content: Column, sep: str = ",") -> Column:
+    """The first non-blank record of a text, still quoted; '' if there is none."""
+    return F.regexp_extract(strip_bom(content), r"^[\r\n]*+" + record_pattern(sep), 1)
+
+
 def data_record_count(content: Column) -> Column:
     """Number of data records (records after the header) without splitting fields."""
     return F.greatest(F.size(split_records(content)) - 1, F.lit(0)).cast("long")
@@ -75,10 +98,8 @@ def sniff_delimiter(content: Column) -> Column:
     Ties prefer tab, then semicolon, then comma; a header without any of them
     is comma-separated.
     """
-    first_line = F.regexp_extract(strip_bom(content), r"^([^\r\n]*)", 1)
-
     def count(ch: str) -> Column:
-        return F.length(first_line) - F.length(F.replace(first_line, F.lit(ch), F.lit("")))
+        return F.size(_raw_fields(first_record(content, ch), ch)) - 1
 
     tabs, semis, commas = count("\t"), count(";"), count(",")
     return (
@@ -88,6 +109,14 @@ def sniff_delimiter(content: Column) -> Column:
     )
 
 
+def _records_by(sep_col: Column, sep: str | None) -> Column:
+    content = F.col("content")
+    if sep is not None:
+        return split_records(content, sep)
+    by_sep = F.when(sep_col == "\t", split_records(content, "\t")).when(sep_col == ";", split_records(content, ";"))
+    return by_sep.otherwise(split_records(content, ","))
+
+
 def _split_by(record: Column, sep_col: Column, sep: str | None) -> Column:
     if sep is not None:
         return split_fields(record, sep)
@@ -99,15 +128,13 @@ def _split_by(record: Column, sep_col: Column, sep: str | None) -> Column:
 
 
 def spread_files(df: DataFrame, file_col: str) -> DataFrame:
-    """Spread file rows over the cluster when the input has fewer partitions than cores.
+    """Spread file rows over the cluster by file, whatever splits the table arrives in.
 
-    A large landed table already arrives in many splits and is left alone; a
-    small table stored as one file would otherwise parse every file in one task.
+    A landed table stored as one file would otherwise parse every file in one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, F.col(file_col))
-    return df
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, F.col(file_col))
 
 
 def parse_records(
@@ -134,7 +161,8 @@ def parse_records(
     df = spread_files(df, keep[0])
     content = F.col("content")
     sep_col = sniff_delimiter(content) if sep is None else F.lit(sep)
-    staged = df.select(*keep, split_records(content).alias("_recs"), sep_col.alias("_sep"))
+    staged = df.select(*keep, "content", sep_col.alias("_sep"))
+    staged = staged.select(*keep, "_sep", _records_by(F.col("_sep"), sep).alias("_recs"))
     header = _split_by(F.try_element_at("_recs", F.lit(1)), F.col("_sep"), sep)
     staged = staged.select(*keep, "_recs", "_sep", header.alias("header")).select(
         "*", F.reverse(F.transform("header", lambda h: F.lower(strip(h)))).alias(HEADER_KEYS)
