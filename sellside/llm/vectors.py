@@ -47,6 +47,18 @@ def _centres(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Vectors at length 1 in double precision; those that are zero or not finite throughout are left out."""
+    for b in batches:
+        out = []
+        for v in b.vector:
+            x = np.asarray(v, float)
+            top = np.abs(x).max()
+            x = x / top if 0 < top < np.inf else x * np.nan  # lengths of huge and tiny vectors stay finite
+            out.append(x / np.sqrt(x @ x))
+        yield b.assign(vector=out)[[bool(np.isfinite(x).all()) for x in out]]
+
+
 @dataclass
 class Quantiser:
     """Centres of the coarse lists, and of each subspace of the residuals."""
@@ -123,13 +135,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: in
     hash; every vector is filed and searched.
     """
     spark = vectors.sparkSession
-    unit = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<double>").alias("v"))
-    unit = unit.where("id is not null and label is not null and v is not null and size(v) > 0")
-    unit = unit.where(F.forall("v", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False))))
-    unit = unit.withColumn("top", F.array_max(F.transform("v", F.abs))).where("top > 0")
-    scaled = F.transform("v", lambda c: c / F.col("top"))
-    unit = unit.withColumn("v", scaled).withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, c: s + c * c)))
-    unit = unit.select("id", "label", F.transform("v", lambda c: c / F.col("norm")).alias("vector"))
+    usable = vectors.where("vec_id is not null and label is not null and embedding is not null and size(embedding) > 0")
+    usable = usable.select(F.col("vec_id").alias("id"), F.col("label").cast("int").alias("label"), F.col("embedding").alias("vector"))
+    unit = stored(usable.mapInPandas(_unit_vectors, "id long, label int, vector array<double>"), "unit-vectors")
     widths = unit.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     nothing = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if widths is None:
@@ -144,7 +152,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: in
             yield b.assign(near=list(near), codes=[c.tobytes() for c in codes], error=error)
 
     schema = "id long, label int, vector array<double>, near array<long>, codes binary, error double"
-    coded = stored(unit.withColumn("label", F.col("label").cast("int")).mapInPandas(encode, schema), "coded")
+    coded = stored(unit.mapInPandas(encode, schema), "coded")
     asking = coded.withColumn("list", F.explode("near"))
     sizes = asking.groupBy("label", "list").agg(
         F.ceil(F.sum((F.col("near")[0] == F.col("list")).cast("long")) / BLOCK).alias("held_blocks"),
