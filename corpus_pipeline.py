@@ -27,11 +27,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that occur earlier in the corpus, and documents of which nothing else is left."""
-    gone = stored(repeated_lines(docs), "repeated-lines").select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    text = without_lines(F.col("text"), F.col("_lines"))
-    left = joined.withColumn("text", text).where(F.col("_lines").isNull() | (F.trim("text") != ""))
-    return left.select(*docs.columns)
+    gone = stored(repeated_lines(docs), "repeated-lines").alias("gone")
+    joined = docs.alias("docs").join(gone, F.col("docs.doc_id") == F.col("gone.doc_id"), "left")
+    text = without_lines(F.col("docs.text"), F.col("gone.lines"))
+    left = joined.where(F.col("gone.lines").isNull() | (F.trim(text) != ""))
+    return left.select(*[text.alias(c) if c == "text" else F.col(f"docs.{c}") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

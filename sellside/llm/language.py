@@ -43,7 +43,11 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if not _LETTERS:
         _LETTERS.append(_letters())
     codes = np.frombuffer("\0".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = np.where(codes < 65536, _LETTERS[0][np.minimum(codes, 65535)], 0)
+    letters = _LETTERS[0][np.minimum(codes, 65535)]
+    rare = np.flatnonzero(codes >= 65536)
+    if len(rare):
+        found, place = np.unique(codes[rare], return_inverse=True)
+        letters[rare] = np.array([27 + c % 37 if chr(c).isalpha() else 0 for c in found.tolist()])[place]
     text = np.repeat(np.arange(len(texts) + 2), [1, *(len(t) + 1 for t in texts), 0])[: len(codes)] - 1
     keep = letters > 0
     keep[1:] |= letters[:-1] > 0  # one edge after each word

@@ -199,5 +199,6 @@ def test_language_profiles(spark):
     profiles = language.train_profiles(docs.where("doc_id < 80"))
     names, scores = language.identify(texts[80:], profiles)
     assert names == ["en" if k % 2 else "de" for k in range(80, 100)] and ((scores > 0) & (scores <= 1)).all()
-    assert language.identify(["", "123 !", "a"], profiles)[0][:2] == ["und", "und"]
+    assert language.identify(["", "123 !"], profiles)[0] == ["und", "und"]
+    assert "und" not in language.identify(["a", "\U00020000", "1 \U0001d400", "ß"], profiles)[0]
     assert language.identify(["abc"], language.train_profiles(docs.where("false")))[0] == ["und"]

@@ -17,3 +17,11 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
         docs, ids = after, left
     packed = corpus_pipeline.pack_sequences(spark, docs, sf001)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids
+
+
+def test_line_stage_takes_further_columns_with_any_name(spark, sf001):
+    line = "a line that is long enough to count as repeated"
+    rows = [(1, f"{line}\nfirst", "x", 5), (2, f"{line}\nsecond", None, 6), (3, line, "y", 7), (4, None, "z", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines string, gone long")
+    got = corpus_pipeline.drop_repeated_lines(spark, docs, sf001).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [rows[0], (2, "second", None, 6), rows[3]]
