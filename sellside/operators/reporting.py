@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellside.functions.dates import utc_midnight
-from sellside.functions.money import money_sum, net_profit
+from sellside.functions.money import money_sum, net_profit, zero_if_null
 from sellside.functions.status import normalize_status
 
 SYNC_VIEW_COLUMNS = ["id", "sku", "title", "status", "list_price", "sold_price", "ebay_item_id"]
@@ -127,6 +127,24 @@ def profit_by_category_month(listings: DataFrame) -> DataFrame:
     )
 
 
+def fee_share_by_month(listings: DataFrame) -> DataFrame:
+    """Fees and seller-paid shipping per sale month, and their shares of gross sales (null without sales value)."""
+    sums = _sold(listings).groupBy(F.trunc("sold_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("sold"),
+        money_sum(zero_if_null("sold_price")).alias("gross_sales"),
+        money_sum(zero_if_null("ebay_fees")).alias("fees"),
+        money_sum(zero_if_null("shipping_cost_seller")).alias("seller_shipping"),
+    )
+
+    def share(cost: Column) -> Column:
+        return F.when(F.col("gross_sales") != 0, cost.cast("double") / F.col("gross_sales").cast("double"))
+
+    fees, shipping = F.col("fees"), F.col("seller_shipping")
+    return sums.select(
+        "*", share(fees).alias("fee_share"), share(shipping).alias("shipping_share"), share(fees + shipping).alias("cost_share")
+    )
+
+
 def sell_through_by_category(listings: DataFrame) -> DataFrame:
     agg = listings.groupBy("category").agg(
         F.count(F.lit(1)).cast("long").alias("listings"),

@@ -1,14 +1,17 @@
 """Import jobs over landed export files: ``job(spark, tables_dir) -> DataFrame``.
 
 The full import (:func:`import_exports`) writes a new listings table and an
-extended ledger into a fresh folder. It is a pure function of the stored
-listings, the ledger and the landed files, so a restart after a stop
-recomputes the same result and never imports a file twice; a later run that
-reads the written ledger skips every file imported here.
+extended ledger into a folder of its own, and then one line into the log
+``runs`` beside it. The next import into the same place starts from the tables
+of the last logged run, so no file is imported twice. A run that stopped is not
+in the log, and what it left is never read.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from sellside.operators.ordinal import with_ordinal
 from sellside.session import job_folder
 from sellside.sources import delimited as D
 from sellside.sources import sinks
-from sellside.sources.tables import load
+from sellside.sources.tables import load, read_if_present
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,17 +107,15 @@ def record_imports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def _insertions(spark: SparkSession, tables_dir: str, force: bool):
-    """(fingerprints, chosen files, inserted rows, records parsed per chosen file, stored listings)."""
+    """(inserted rows, stored listings)."""
     listings = load(spark, tables_dir, "listings")
-    prints, chosen, inserted, parsed = I.import_batch(
-        _files(spark, tables_dir), load(spark, tables_dir, "imports"), listings, force
-    )
-    return prints, chosen, inserted, parsed, listings
+    _, _, inserted, _ = I.import_batch(_files(spark, tables_dir), load(spark, tables_dir, "imports"), listings, force)
+    return inserted, listings
 
 
 def insert_ignore_listings(spark: SparkSession, tables_dir: str, force: bool = False, out_dir: str | None = None) -> DataFrame:
     """Append new-pair records to listings and write the new 28-column table."""
-    _, _, inserted, _, listings = _insertions(spark, tables_dir, force)
+    inserted, listings = _insertions(spark, tables_dir, force)
     path = out_dir or job_folder(spark, "insert_ignore_listings")
     added = sinks.write_table(inserted, f"{path}/inserted")
     new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
@@ -124,20 +125,57 @@ def insert_ignore_listings(spark: SparkSession, tables_dir: str, force: bool = F
     )
 
 
+def _import_files(spark: SparkSession, tables_dir: str, files: DataFrame, path: str, force: bool = False) -> DataFrame:
+    """Import ``files`` into the tables below ``path``, or into the stored ones if nothing was imported there yet."""
+    if read_if_present(lambda: spark.read.parquet(f"{path}/runs")) is None:
+        listings, ledger = load(spark, tables_dir, "listings"), load(spark, tables_dir, "imports")
+    else:
+        listings, ledger = imported_tables(spark, path)
+    run = f"run-{uuid.uuid4().hex}"
+    prints, chosen, inserted, parsed = I.import_batch(files, ledger, listings, force)
+    added = sinks.write_table(inserted, f"{path}/{run}/inserted")
+    new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
+    sinks.write_table(new_table, f"{path}/{run}/listings")
+    sinks.write_table(_ledger_with_ids(prints, ledger, only_hashes=chosen).drop("new"), f"{path}/{run}/imports")
+    outcomes = sinks.write_table(I.file_outcomes(prints, chosen, parsed, added), f"{path}/{run}/outcomes")
+    line = outcomes.agg(F.count_if(~F.col("skipped")).alias("files"), F.sum("rows_inserted").alias("rows_inserted"))
+    line = line.select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"), "files", "rows_inserted")
+    sinks.write_table(line, f"{path}/runs", mode="append")
+    return outcomes
+
+
 def import_exports(spark: SparkSession, tables_dir: str, force: bool = False, out_dir: str | None = None) -> DataFrame:
     """Import landed exports idempotently; per-file outcome counts.
 
     Writes ``listings`` (stored rows plus inserted rows with new ascending ids)
-    and then ``imports`` (the ledger plus one row per newly imported hash).
+    and ``imports`` (the ledger plus one row per newly imported hash). With the
+    ``out_dir`` of an earlier import, continues from the tables that it left.
     """
-    prints, chosen, inserted, parsed, listings = _insertions(spark, tables_dir, force)
-    path = out_dir or job_folder(spark, "import_exports")
-    added = sinks.write_table(inserted, f"{path}/inserted")
-    new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
-    sinks.write_table(new_table, f"{path}/listings")
-    ledger = load(spark, tables_dir, "imports")
-    sinks.write_table(_ledger_with_ids(prints, ledger, only_hashes=chosen).drop("new"), f"{path}/imports")
-    return I.file_outcomes(prints, chosen, parsed, added)
+    return _import_files(spark, tables_dir, _files(spark, tables_dir), out_dir or job_folder(spark, "import_exports"), force)
+
+
+def imported_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Listings and ledger as the last finished import into ``out_dir`` left them."""
+    last = spark.read.parquet(f"{out_dir}/runs").orderBy(F.desc("finished_at")).first()["run"]
+    return spark.read.parquet(f"{out_dir}/{last}/listings"), spark.read.parquet(f"{out_dir}/{last}/imports")
+
+
+def recurring_imports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One import per UTC calendar year in which files landed, each continuing from the one before.
+
+    A run sees all files landed up to the end of its year. One row per run and file seen.
+    """
+    path = out_dir or job_folder(spark, "recurring_imports")
+    files = _files(spark, tables_dir)
+    years = sorted(r[0] for r in files.select(F.year("landed_at")).distinct().collect() if r[0] is not None)
+    runs = [
+        _import_files(spark, tables_dir, files.where(F.year("landed_at") <= year), path).select(
+            F.lit(year).alias("run_year"), "file_id", "skipped", "rows_parsed", "rows_inserted"
+        )
+        for year in years
+    ]
+    empty = spark.createDataFrame([], "run_year int, file_id long, skipped boolean, rows_parsed long, rows_inserted long")
+    return reduce(DataFrame.unionByName, runs, empty)
 
 
 def import_counts(spark: SparkSession, tables_dir: str, force: bool = False, dry_run: bool = False) -> DataFrame:
@@ -152,7 +190,7 @@ def import_counts(spark: SparkSession, tables_dir: str, force: bool = False, dry
     if dry_run:
         ins = files.select("file_id", F.lit(0).cast("long").alias("rows_inserted"))
     else:
-        _, _, inserted, _, _ = _insertions(spark, tables_dir, force)
+        inserted, _ = _insertions(spark, tables_dir, force)
         ins = inserted.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("rows_inserted"))
     per_file = (
         files.select("file_id")

@@ -167,7 +167,7 @@ def _record_run(spark: SparkSession, path: str, source: str, outcomes: DataFrame
         [("begin", started, source, 0, 0, None), ("end", summary["ended_at"], source, items_seen, 0, "failed" if failed else "ok")],
         "kind string, at timestamp, source string, items_seen long, offers_seen long, notes string",
     )
-    sinks.write_table(events, f"{path}/run_events")
+    sinks.write_table(events, f"{path}/run_events", mode="append")
     return summary
 
 
@@ -197,7 +197,7 @@ def reconcile_inventory(
         local_side = listings.join(view, "id", "left_semi")
     remote = _snapshot(spark, tables_dir, snapshot_date)
     path = out_dir or job_folder(spark, "reconcile_inventory")
-    outcomes = sinks.write_table(X.plan_outcomes(local_side, listings, remote, results, run_id, deletes), f"{path}/outcomes")
+    outcomes = sinks.write_table(X.plan_outcomes(local_side, listings, remote, results, run_id, deletes), f"{path}/outcomes/{started:%Y%m%dT%H%M%S%f}")
     _record_run(spark, path, "sync", outcomes, started)
     return outcomes
 
@@ -216,6 +216,6 @@ def reconcile_dry_run(spark: SparkSession, tables_dir: str, since: str | None =
         F.lit("(unknown)").alias("item_key"), F.lit("skipped").alias("action"), F.lit("no-id-key").alias("reason")
     )
     path = out_dir or job_folder(spark, "reconcile_dry_run")
-    outcomes = sinks.write_table(keyed.unionByName(keyless), f"{path}/outcomes")
+    outcomes = sinks.write_table(keyed.unionByName(keyless), f"{path}/outcomes/{started:%Y%m%dT%H%M%S%f}")
     _record_run(spark, path, "sync --dry-run", outcomes.withColumn("error", F.lit(None).cast("string")), started)
     return outcomes

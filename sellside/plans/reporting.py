@@ -176,6 +176,24 @@ FROM listings WHERE status = 'sold' GROUP BY 1, 2
 """
 
 
+def fee_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marketplace costs as a share of gross sales per sale month."""
+    return R.fee_share_by_month(_listings(spark, tables_dir))
+
+
+FEE_SHARE_BY_MONTH_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', sold_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS sold,
+                  CAST(sum(coalesce(sold_price, 0)) AS DECIMAL(38,2)) AS gross_sales,
+                  CAST(sum(coalesce(ebay_fees, 0)) AS DECIMAL(38,2)) AS fees,
+                  CAST(sum(coalesce(shipping_cost_seller, 0)) AS DECIMAL(38,2)) AS seller_shipping
+           FROM listings WHERE status = 'sold' GROUP BY 1)
+SELECT *, CAST(fees AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0) AS fee_share,
+       CAST(seller_shipping AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0) AS shipping_share,
+       CAST(fees + seller_shipping AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0) AS cost_share
+FROM m
+"""
+
+
 def sell_through_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live versus sold listings per category and the share that sold."""
     return R.sell_through_by_category(_listings(spark, tables_dir))

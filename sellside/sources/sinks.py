@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellside.sources.tables import read_if_present
+
 # CSV dialect of listing exports: header line, comma, double quotes doubled
 # inside quoted fields, empty field for NULL, ISO dates and times.
 CSV_OPTIONS = {
@@ -33,8 +35,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -59,9 +61,15 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").json(path)
+    """Add the rows of ``df`` to the folder ``path``, as files of their own."""
+    df.write.mode("append").json(path)
 
 
 def append_text(df: DataFrame, path: str) -> None:
     """Append the single string column of ``df`` as text lines."""
     df.write.mode("append").text(path)
+
+
+def read_text_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """Lines written by :func:`append_text`, or None before the first of them."""
+    return read_if_present(lambda: spark.read.text(path))

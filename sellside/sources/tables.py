@@ -7,6 +7,9 @@ Catalyst, so a job that touches two columns reads two columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sellside.session import prepare_session
@@ -28,10 +31,13 @@ def load_many(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFra
 
 def load_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
     """Read a stored table, or None when it has not landed."""
-    from pyspark.errors import AnalysisException
+    return read_if_present(lambda: load(spark, tables_dir, name))
+
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The result of ``read``, or None if its path does not exist."""
     try:
-        return load(spark, tables_dir, name)
+        return read()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None

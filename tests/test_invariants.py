@@ -11,23 +11,19 @@ from conftest import assert_same_rows, to_pandas
 from sellside.plans import changes, imports, maintenance, offers, reconcile, reporting, runs
 
 
-def _fold_back(spark, sf_dir, out_dir, folder):
-    """A tables folder whose listings and ledger are the ones an import wrote."""
-    spark.read.parquet(f"{out_dir}/listings").write.parquet(f"{folder}/listings.parquet")
-    spark.read.parquet(f"{out_dir}/imports").write.parquet(f"{folder}/imports.parquet")
-    spark.read.parquet(f"{sf_dir}/export_files.parquet").write.parquet(f"{folder}/export_files.parquet")
-
-
-def test_importing_twice_changes_nothing(spark, sf001, tmp_path):
-    out = str(tmp_path / "first")
-    first = imports.import_exports(spark, sf001, out_dir=out).collect()
-    assert sum(r.rows_inserted for r in first) > 0
-    folder = str(tmp_path / "tables")
-    _fold_back(spark, sf001, out, folder)
-    second = imports.import_exports(spark, folder, out_dir=str(tmp_path / "second")).collect()
-    assert all(r.skipped and r.rows_inserted == 0 and r.rows_parsed == 0 for r in second)
-    new_ids = spark.read.parquet(f"{out}/listings").select("id")
-    assert new_ids.distinct().count() == new_ids.count()
+def test_importing_again_continues_from_the_last_import(spark, sf001, tmp_path):
+    out = str(tmp_path / "store")
+    recurring = imports.recurring_imports(spark, sf001, out_dir=out).toPandas()
+    single = {r.file_id: (r.rows_parsed, r.rows_inserted) for r in imports.import_exports(spark, sf001).collect()}
+    sums = recurring.groupby("file_id")[["rows_parsed", "rows_inserted"]].sum()
+    assert {k: tuple(v) for k, v in sums.iterrows()} == single and sums.rows_inserted.sum() > 0
+    # What a stopped run leaves behind is not in the log and must not count.
+    imports.imported_tables(spark, out)[0].limit(1).write.parquet(f"{out}/run-stopped/listings")
+    again = imports.import_exports(spark, sf001, out_dir=out).collect()
+    assert all(r.skipped and r.rows_inserted == 0 and r.rows_parsed == 0 for r in again)
+    assert spark.read.parquet(f"{out}/runs").count() == recurring.run_year.nunique() + 1
+    ids = imports.imported_tables(spark, out)[0].select("id")
+    assert ids.distinct().count() == ids.count()
 
 
 def test_repair_pass_is_idempotent(spark, odd, tmp_path):

@@ -24,6 +24,7 @@ CASES = [
     (P.lookup_listings, P.LOOKUP_LISTINGS_SQL, False),
     (P.normalize_status, P.NORMALIZE_STATUS_SQL, False),
     (P.profit_by_category_month, P.PROFIT_BY_CATEGORY_MONTH_SQL, False),
+    (P.fee_share_by_month, P.FEE_SHARE_BY_MONTH_SQL, False),
     (P.sell_through_by_category, P.SELL_THROUGH_BY_CATEGORY_SQL, False),
     (P.buyer_purchase_counts, P.BUYER_PURCHASE_COUNTS_SQL, False),
     (P.days_to_sell_by_category, P.DAYS_TO_SELL_BY_CATEGORY_SQL, False),
