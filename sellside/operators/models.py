@@ -1,21 +1,19 @@
 """Learning from past listings with Spark ML.
 
-Both models are Spark ML pipelines (feature indexing, hashing and a linear
-model), trained and applied on the executors; nothing is collected. Features
-are built from the stored columns only:
-
-* category and condition, indexed and one-hot encoded (unseen values get
-  their own slot);
-* list price as log(1 + price), watchers and relist count;
-* for the price model also the title's words, hashed into a fixed-width
-  vector so the feature size never grows with the data.
+Both models are Spark ML pipelines (hashing and a linear model), trained and
+applied on the executors; nothing is collected. Features are built from the
+stored columns only:
+
+* category and condition, and for the price model the title's words, hashed
+  into vectors of fixed width, so models never grow with the data;
+* list price as log(1 + price), watchers and relist count.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -24,6 +22,8 @@ from pyspark.sql import functions as F
 from sellside.functions.status import normalize_status
 
 TITLE_FEATURES = 1 << 12
+CATEGORY_FEATURES = 1 << 10
+INPUTS = ["f_category", "f_condition", "f_log_price", "f_watchers", "f_relists", "f_title"]
 
 
 def _canonical_status() -> Column:
@@ -44,26 +44,22 @@ def features(listings: DataFrame) -> DataFrame:
     )
 
 
-def _categorical_stages() -> list:
-    return [
-        StringIndexer(inputCols=["f_category", "f_condition"], outputCols=["i_category", "i_condition"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["i_category", "i_condition"], outputCols=["o_category", "o_condition"],
-                      handleInvalid="keep"),
-    ]
+def _categories() -> FeatureHasher:
+    return FeatureHasher(inputCols=["f_category", "f_condition"], outputCol="h_categories", numFeatures=CATEGORY_FEATURES)
 
 
 def sale_training_rows(listings: DataFrame) -> DataFrame:
     """Past listings with a known outcome: sold (or sold then returned) is 1, ended unsold is 0."""
     f = features(listings)
-    return f.where(F.col("f_status").isin("sold", "returned", "archived")).withColumn(
-        "label", F.when(F.col("f_status").isin("sold", "returned"), 1.0).otherwise(0.0)
+    return f.where(F.col("f_status").isin("sold", "returned", "archived")).select(
+        *INPUTS, F.when(F.col("f_status").isin("sold", "returned"), 1.0).otherwise(0.0).alias("label")
     )
 
 
 def fit_sale_model(train: DataFrame) -> PipelineModel:
-    stages = _categorical_stages() + [
-        VectorAssembler(inputCols=["o_category", "o_condition", "f_log_price", "f_watchers", "f_relists"],
+    stages = [
+        _categories(),
+        VectorAssembler(inputCols=["h_categories", "f_log_price", "f_watchers", "f_relists"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
@@ -82,16 +78,17 @@ def score_live(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 def price_training_rows(listings: DataFrame) -> DataFrame:
     f = features(listings)
-    return f.where((F.col("f_status") == "sold") & (F.col("sold_price") > 0)).withColumn(
-        "label", F.log1p(F.col("sold_price").cast("double"))
+    return f.where((F.col("f_status") == "sold") & (F.col("sold_price") > 0)).select(
+        *INPUTS, F.log1p(F.col("sold_price").cast("double")).alias("label")
     )
 
 
 def fit_price_model(train: DataFrame) -> PipelineModel:
-    stages = _categorical_stages() + [
+    stages = [
+        _categories(),
         RegexTokenizer(inputCol="f_title", outputCol="t_words", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="t_words", outputCol="t_hash", numFeatures=TITLE_FEATURES),
-        VectorAssembler(inputCols=["o_category", "o_condition", "t_hash", "f_log_price"], outputCol="features"),
+        VectorAssembler(inputCols=["h_categories", "t_hash", "f_log_price"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0),
     ]
     return Pipeline(stages=stages).fit(train)

@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for dates and times, adaptive
-# execution for skewed joins and coalesced shuffle partitions.
+# execution for skewed joins and coalesced shuffle partitions, and stream state
+# on the executors' disks, since the ids seen so far outgrow their memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
