@@ -264,3 +264,43 @@ def test_template_rows_and_normalize_export_shapes(spark, case):
     n_norm = sum(len(parse(f["content"])[1]) for f in files if kind_of(parse(f["content"])[0]) != "template")
     assert norm.count() == n_norm
     assert len(norm.columns) == 29
+
+
+def test_every_typed_value_of_hand_made_files(spark, tmp_path):
+    contents = [
+        'Item number,Title,Custom label (SKU),Available quantity,Current price,Start date,Watchers\n'
+        '1,"12"" lamp, red",A-1,4,12.505,Oct-02-25 23:10:11 PDT,3.5\n'
+        ',,,"1,003",$7,soon,6\n',
+        'ITEM ID ,Item title,Custom label,Sold For,Sale Date,Buyer Username,Order ID,Shipping And Handling\n'
+        '22,Book,,9.99,10/2/2025,ann,o-1,3.00\n',
+        'sku,title,status,list_price,views,sold_date,last_updated,Category\n'
+        ',Mug,Active,$5,3.5,2025-10-02,2025-10-02 01:02:03,toys\n'
+        'm2,Mug,sold,5.25,7,soon,2025-10-02,toys\n',
+    ]
+    rows = [(i, f"{i}.csv", dt.datetime(2025, 1, i), c) for i, c in enumerate(contents, 1)]
+    names = "file_id long, file_name string, landed_at timestamp, content string"
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/export_files.parquet")
+
+    def filled(job):
+        found = job(spark, str(tmp_path)).orderBy("file_id", "row_no").collect()
+        return [{k: v for k, v in r.asDict().items() if v is not None and k not in ("file_id", "row_no", "kind")} for r in found]
+
+    active, _, sale, *_ = filled(P.map_export_columns)
+    assert active == {"ebay_item_id": "1", "sku": "A-1", "title": '12" lamp, red', "quantity": "4", "list_price": "12.505",
+                      "list_date": "Oct-02-25 23:10:11 PDT", "watchers": "3.5"}
+    assert sale == {"ebay_item_id": "22", "sold_price": "9.99", "sold_date": "10/2/2025", "buyer_username": "ann", "order_id": "o-1",
+                    "shipping_cost_buyer": "3.00"}
+
+    zero, day = Decimal("0.00"), dt.date(2025, 10, 2)
+    costs = {"shipping_cost_seller": zero, "ebay_fees": zero, "tax_collected": zero, "cost_of_goods": zero, "relist_count": 0}
+    assert filled(P.normalize_export) == [
+        {"sku": "A-1", "title": '12" lamp, red', "status": "listed", "ebay_item_id": "1", "quantity": 4, "list_price": Decimal("12.51"),
+         "list_date": day, "watchers": 0, **costs},
+        {"sku": "", "status": "listed", "quantity": 0, "list_price": zero, "watchers": 6, **costs},
+        {"sku": "", "status": "sold", "ebay_item_id": "22", "sold_price": Decimal("9.99"), "sold_date": day, "buyer_username": "ann",
+         "order_id": "o-1", "shipping_cost_buyer": Decimal("3.00"), **costs},
+    ]
+    assert filled(P.import_template_exports) == [
+        {"sku": "", "title": "Mug", "status": "Active", "sold_date": day, "last_updated": dt.datetime(2025, 10, 2, 1, 2, 3)},
+        {"sku": "m2", "title": "Mug", "status": "sold", "list_price": Decimal("5.25"), "views": 7},
+    ]
