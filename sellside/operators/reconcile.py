@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellside import schema
 from sellside.functions import numbers
 from sellside.functions.dates import iso_timestamp, utc_midnight
 from sellside.functions.status import normalize_status
@@ -180,6 +181,65 @@ def last_per_key(items: DataFrame, source_col: str) -> DataFrame:
     )
 
 
+def snapshot_changes(items: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Items that appeared, vanished or changed price or quantity from one snapshot to the next.
+
+    Every item counts once as the new state of its own snapshot and once as the old
+    state of the next one, so a single aggregation puts both states side by side.
+    """
+    days = report_files.select("snapshot_date").distinct()
+    days = days.withColumn("next", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")))
+    first = F.min("snapshot_date").over(Window.partitionBy())
+    days = days.withColumn("first", F.col("snapshot_date") == first)
+    state = F.struct(F.col("list_price").alias("price"), F.col("available_quantity").alias("quantity"))
+    last = items.where(F.col("sync_key").isNotNull()).groupBy("snapshot_date", "sync_key").agg(
+        F.max_by(state, F.struct("file_name", "report_id", "row_no")).alias("state")
+    )
+    dated = last.join(F.broadcast(days), "snapshot_date")
+    new = dated.where(~F.col("first")).select("snapshot_date", "sync_key", F.col("state").alias("new"))
+    old = dated.where(F.col("next").isNotNull()).select(F.col("next").alias("snapshot_date"), "sync_key", F.col("state").alias("old"))
+    both = new.unionByName(old, allowMissingColumns=True).groupBy("snapshot_date", "sync_key").agg(
+        F.max("old").alias("old"), F.max("new").alias("new")
+    )
+    change = F.when(F.col("old").isNull(), "appeared").when(F.col("new").isNull(), "vanished").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "snapshot_date", "sync_key", change.alias("change"),
+        F.col("old.price").alias("old_price"), F.col("new.price").alias("new_price"),
+        F.col("old.quantity").alias("old_quantity"), F.col("new.quantity").alias("new_quantity"),
+    )
+
+
+# ---------------------------------------------------------------- missing item ids
+
+
+def item_id_fills(listings: DataFrame, remote: DataFrame) -> DataFrame:
+    """Listings without an item id whose SKU the remote inventory knows: id, sku, candidates, outcome, ebay_item_id.
+
+    ``ambiguous`` SKUs have several remote item ids. ``taken`` ones would repeat an
+    (item id, SKU) pair: another listing has it already, or a lower id is filled with it.
+    """
+    known = remote.where(present(F.col("ebay_item_id")) & present(F.col("sku"))).select("sku", "ebay_item_id").distinct()
+    known = known.groupBy("sku").agg(F.count(F.lit(1)).alias("candidates"), F.min("ebay_item_id").alias("item"))
+    unfilled = listings.where(~present(F.col("ebay_item_id")) & present(F.col("sku"))).select("id", "sku")
+    first = unfilled.groupBy("sku").agg(F.min("id").alias("first"))
+    held = listings.select("sku", F.col("ebay_item_id").alias("item"), F.lit(True).alias("held")).distinct()
+    per_sku = known.join(first, "sku").join(held, ["sku", "item"], "left")
+    outcome = (
+        F.when(F.col("candidates") > 1, "ambiguous")
+        .when(F.col("held") | (F.col("id") != F.col("first")), "taken")
+        .otherwise("filled")
+    )
+    fills = unfilled.join(per_sku, "sku").withColumn("outcome", outcome)
+    return fills.select("id", "sku", "candidates", "outcome", F.when(F.col("outcome") == "filled", F.col("item")).alias("ebay_item_id"))
+
+
+def with_filled_ids(listings: DataFrame, fills: DataFrame) -> DataFrame:
+    """The listings table with the filled item ids; all else is unchanged."""
+    filled = fills.where("outcome = 'filled'").select("id", F.col("ebay_item_id").alias("_filled"))
+    item = F.coalesce("_filled", "ebay_item_id").alias("ebay_item_id")
+    return listings.join(filled, "id", "left").select(*[item if c == "ebay_item_id" else c for c in schema.LISTING_COLUMNS])
+
+
 # ---------------------------------------------------------------- listings as the local side
 
 

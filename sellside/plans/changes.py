@@ -225,3 +225,24 @@ g AS (SELECT listing_id, CAST(count(*) AS BIGINT) AS changes,
 SELECT listing_id, changes, metrics, CAST(row_number() OVER (ORDER BY changes DESC, listing_id) AS INTEGER) AS rank
 FROM g ORDER BY changes DESC, listing_id LIMIT 20
 """
+
+
+def relist_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the share of relisted listings that later sold and the days each relist added."""
+    return C.relist_effectiveness(*_inputs(spark, tables_dir))
+
+
+RELIST_EFFECTIVENESS_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM listing_changes WHERE action IN ('relist', 'sold')),
+o AS (SELECT listing_id AS id, action, CAST(requested_at AS DATE) AS day,
+             row_number() OVER (PARTITION BY listing_id ORDER BY requested_at, change_id) AS n FROM c),
+f AS (SELECT id, min(n) AS relisted FROM o WHERE action = 'relist' GROUP BY id),
+s AS (SELECT o.id, min(o.n) AS sold FROM o JOIN f ON o.id = f.id WHERE action = 'sold' AND n > relisted GROUP BY o.id),
+p AS (SELECT o.id, relisted, sold, count(*) FILTER (WHERE action = 'relist' AND n < sold) AS relists,
+             min(day) FILTER (WHERE n = sold) - min(day) FILTER (WHERE n = relisted) AS days
+      FROM o JOIN f ON o.id = f.id LEFT JOIN s ON o.id = s.id GROUP BY o.id, relisted, sold)
+SELECT category, count(*) AS relisted, count(sold) AS later_sold, count(sold) / count(*) AS sold_share,
+       CAST(sum(relists) AS BIGINT) AS relists, CAST(coalesce(sum(days), 0) AS BIGINT) AS days_added,
+       coalesce(sum(days), 0) / nullif(sum(relists), 0) AS days_per_relist
+FROM listings JOIN p ON listings.id = p.id GROUP BY category
+"""

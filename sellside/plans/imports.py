@@ -125,14 +125,16 @@ def insert_ignore_listings(spark: SparkSession, tables_dir: str, force: bool = F
     )
 
 
-def _import_files(spark: SparkSession, tables_dir: str, files: DataFrame, path: str, force: bool = False) -> DataFrame:
+def _import_files(
+    spark: SparkSession, tables_dir: str, files: DataFrame, path: str, force: bool = False, kinds: dict[int, str] | None = None
+) -> DataFrame:
     """Import ``files`` into the tables below ``path``, or into the stored ones if nothing was imported there yet."""
     if read_if_present(lambda: spark.read.parquet(f"{path}/runs")) is None:
         listings, ledger = load(spark, tables_dir, "listings"), load(spark, tables_dir, "imports")
     else:
         listings, ledger = imported_tables(spark, path)
     run = f"run-{uuid.uuid4().hex}"
-    prints, chosen, inserted, parsed = I.import_batch(files, ledger, listings, force)
+    prints, chosen, inserted, parsed = I.import_batch(files, ledger, listings, force, kinds)
     added = sinks.write_table(inserted, f"{path}/{run}/inserted")
     new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
     sinks.write_table(new_table, f"{path}/{run}/listings")
@@ -144,14 +146,18 @@ def _import_files(spark: SparkSession, tables_dir: str, files: DataFrame, path:
     return outcomes
 
 
-def import_exports(spark: SparkSession, tables_dir: str, force: bool = False, out_dir: str | None = None) -> DataFrame:
+def import_exports(
+    spark: SparkSession, tables_dir: str, force: bool = False, out_dir: str | None = None, kinds: dict[int, str] | None = None
+) -> DataFrame:
     """Import landed exports idempotently; per-file outcome counts.
 
     Writes ``listings`` (stored rows plus inserted rows with new ascending ids)
     and ``imports`` (the ledger plus one row per newly imported hash). With the
     ``out_dir`` of an earlier import, continues from the tables that it left.
+    ``kinds`` states the kind of some files by id (see ``preview_kind_override``).
     """
-    return _import_files(spark, tables_dir, _files(spark, tables_dir), out_dir or job_folder(spark, "import_exports"), force)
+    path = out_dir or job_folder(spark, "import_exports")
+    return _import_files(spark, tables_dir, _files(spark, tables_dir), path, force, kinds)
 
 
 def imported_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -211,3 +217,17 @@ def import_counts(spark: SparkSession, tables_dir: str, force: bool = False, dry
     inserted_total = total.first()["rows_inserted"]
     after = F.lit(total_before + inserted_total).cast("long").alias("listings_after")
     return per_file.unionByName(total).select("*", after)
+
+
+def preview_kind_override(spark: SparkSession, tables_dir: str, kinds: dict[int, str] | None = None) -> DataFrame:
+    """How imported statuses change if the caller states file kinds; by default active files are read as orders."""
+    return I.kind_effects(_files(spark, tables_dir), kinds)
+
+
+def record_exported_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record sales from order files on the stored listings they belong to; writes the new listings table."""
+    listings = load(spark, tables_dir, "listings")
+    path = out_dir or job_folder(spark, "record_exported_sales")
+    sales = sinks.write_table(I.exported_sales(_files(spark, tables_dir), listings), f"{path}/sales")
+    sinks.write_table(I.with_sales(listings, sales), f"{path}/listings")
+    return sales.select("id", "file_id", "row_no", "sold_price", "sold_date", "shipping_cost_buyer", "buyer_username", "order_id")

@@ -219,3 +219,20 @@ def reconcile_dry_run(spark: SparkSession, tables_dir: str, since: str | None =
     outcomes = sinks.write_table(keyed.unionByName(keyless), f"{path}/outcomes/{started:%Y%m%dT%H%M%S%f}")
     _record_run(spark, path, "sync --dry-run", outcomes.withColumn("error", F.lit(None).cast("string")), started)
     return outcomes
+
+
+def remote_inventory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that appeared, vanished or changed price or quantity, per inventory snapshot but the first."""
+    return X.snapshot_changes(_remote(spark, tables_dir), load(spark, tables_dir, "report_files"))
+
+
+def backfill_item_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing item ids of listings from the latest inventory snapshot by SKU.
+
+    Writes the new listings table and, beside it, one row per listing that could be filled.
+    """
+    listings = load(spark, tables_dir, "listings")
+    path = out_dir or job_folder(spark, "backfill_item_ids")
+    fills = sinks.write_table(X.item_id_fills(listings, _snapshot(spark, tables_dir, None)), f"{path}/fills")
+    sinks.write_table(X.with_filled_ids(listings, fills), f"{path}/listings")
+    return fills

@@ -17,6 +17,7 @@ CASES = [
     (P.relist, P.RELIST_SQL),
     (P.delete_listings, P.DELETE_LISTINGS_SQL),
     (P.top_changed_listings, P.TOP_CHANGED_LISTINGS_SQL),
+    (P.relist_effectiveness, P.RELIST_EFFECTIVENESS_SQL),
 ]
 
 
