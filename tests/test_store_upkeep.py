@@ -107,7 +107,7 @@ def test_exported_sales_reach_their_listings(spark):
     }
     new = I.with_sales(listings, sales)
     assert {r.id for r in new.where("status = 'sold'").collect()} == {1, 3, 5}
-    assert new.join(listings, "id").where(new.sku.eqNullSafe(listings.sku)).count() == 6
+    assert new.where("id in (2, 3, 4, 6)").exceptAll(listings).count() == 0 and new.count() == 6
     assert I.exported_sales(files, new).count() == 0
 
 
