@@ -2,9 +2,9 @@
 
 Numbers, names and units become typed placeholders, so a benchmark item that was
 copied with other values keeps its template. Windows of template words are looked
-up in the benchmark's windows. A document holds an item if enough of the item's
-windows occur in it and the placeholders agree: one value of the item always stands
-for one value of the document.
+up in the benchmark's windows. Windows that match are gathered into occurrences of the
+item. A document holds an item if one occurrence has enough of the item's windows and
+its placeholders agree: one value of the item always stands for one value of the document.
 """
 
 from __future__ import annotations
@@ -77,15 +77,33 @@ class BenchmarkIndex:
         order = np.argsort(hashes, kind="stable")
         self.at, self.hashes, self.width = at[order], hashes[order].astype(np.uint64), widths[order]
         self.item, self.value, self.slots = t.text, t.hash, slots
-        self.total = np.bincount(t.text[self.at], minlength=len(texts))
+        self.sizes, self.total = sizes, np.bincount(t.text[self.at], minlength=len(texts))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
     def search(self, texts: list[str], min_coverage: float, min_agreement: float) -> pd.DataFrame:
         """text, item, coverage, changed_slots, start, end of each item found."""
         t = tokenize(texts)
+        hits = self._hits(t)
+        shift = hits.d - hits.i
+        other = (hits.text.diff() != 0) | (hits.item.diff() != 0)
+        # Copies with a few words more or less, copies word by word, and parts scattered over the text.
+        levels = (other | (shift.diff() * 2 > self.sizes[hits.item]), other | (shift.diff() != 0), other)
+        found = []
+        for begins in levels:
+            if found and hits.empty:
+                break
+            out = self._judge(t, hits, begins.cumsum().loc[hits.index])
+            out = out[(out.coverage >= min_coverage) & (out.agreement >= min_agreement)]
+            out = out.sort_values(["coverage", "changed_slots", "start"], ascending=[False, True, True])
+            found.append(out.drop_duplicates(["text", "item"]))
+            hits = hits[~(hits.text * len(self.sizes) + hits["item"]).isin(out.text * len(self.sizes) + out["item"])]
+        return pd.concat(found)[["text", "item", "coverage", "changed_slots", "start", "end"]]
+
+    def _hits(self, t: Tokens) -> pd.DataFrame:
+        """Windows of the texts that items have too: text, item, first token in each (d, i) and width, by text, item and d - i."""
         words, slots = template(t)
-        doc_at, item_at, widths = [], [], []
+        doc_at, item_at, widths = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)]
         for width in self.widths:
             at, hashes = _windows(t, words, slots, width)
             near = self.seen[hashes >> np.uint64(42)]
@@ -96,24 +114,29 @@ class BenchmarkIndex:
             doc_at.append(np.repeat(at, times))
             item_at.append(self.at[k])
             widths.append(self.width[k])
-        if not doc_at or not sum(map(len, doc_at)):
-            return pd.DataFrame(columns=["text", "item", "coverage", "changed_slots", "start", "end"])
-        hits = pd.DataFrame({"d": np.concatenate(doc_at), "i": np.concatenate(item_at), "w": np.concatenate(widths)})
-        hits["text"], hits["item"] = t.text[hits.d], self.item[hits.i]
-        pairs = hits.loc[hits.index.repeat(hits.w), ["text", "item", "d", "i"]]
+        d, i, w = np.concatenate(doc_at), np.concatenate(item_at).astype(int), np.concatenate(widths).astype(int)
+        order = np.lexsort((d, d - i, self.item[i], t.text[d]))
+        d, i, w = d[order], i[order], w[order]
+        return pd.DataFrame({"text": t.text[d], "item": self.item[i], "d": d, "i": i, "w": w})
+
+    def _judge(self, t: Tokens, hits: pd.DataFrame, occurrence: pd.Series) -> pd.DataFrame:
+        """text, item, coverage, agreement, changed_slots, start and end of each occurrence."""
+        hits = hits.assign(o=occurrence)
+        pairs = hits.loc[hits.index.repeat(hits.w), ["o", "d", "i"]]
         step = pairs.groupby(level=0).cumcount().to_numpy()
         pairs["d"], pairs["i"] = pairs.d + step, pairs.i + step
         pairs = pairs[self.slots[pairs.i]].drop_duplicates()
         pairs["old"], pairs["new"] = self.value[pairs.i], t.hash[pairs.d]
-        votes = pairs.groupby(["text", "item", "old", "new"]).size().rename("n").reset_index()
-        agreed = votes.groupby(["text", "item", "old"]).n.agg(["max", "sum"]).groupby(["text", "item"]).sum()
-        out = hits.groupby(["text", "item"]).agg(n=("i", "nunique"), first=("d", "min"), last=("d", "max"), w=("w", "max"))
-        out["coverage"] = out.n / self.total[out.index.get_level_values("item")]
+        votes = pairs.groupby(["o", "old", "new"]).size().rename("n").reset_index()
+        agreed = votes.groupby(["o", "old"]).n.agg(["max", "sum"]).groupby("o").sum()
+        out = hits.groupby("o").agg(
+            text=("text", "first"), item=("item", "first"), n=("i", "nunique"), first=("d", "min"), last=("d", "max"), w=("w", "max")
+        )
+        out["coverage"] = out.n / self.total[out["item"]]
         out["agreement"] = (agreed["max"] / agreed["sum"]).reindex(out.index).fillna(1.0)
-        out["changed_slots"] = votes[votes.old != votes.new].groupby(["text", "item"]).n.sum().reindex(out.index).fillna(0)
+        out["changed_slots"] = votes[votes.old != votes.new].groupby("o").n.sum().reindex(out.index).fillna(0).astype(int)
         out["start"], out["end"] = t.start[out["first"]], t.end[out["last"] + out.w - 1]
-        out = out[(out.coverage >= min_coverage) & (out.agreement >= min_agreement)]
-        return out.reset_index()[["text", "item", "coverage", "changed_slots", "start", "end"]]
+        return out
 
 
 def find_leaks(
@@ -125,8 +148,8 @@ def find_leaks(
 ) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, coverage, changed_slots, start, end.
 
-    One row per input row and item; ``start`` and ``end`` bound the passage in code
-    points. Items shorter than ``window`` words are looked up as a whole; null or
+    One row per input row and item, for the occurrence that has most of the item;
+    ``start`` and ``end`` bound it in code points. Items shorter than ``window`` words are looked up as a whole; null or
     wordless items and texts match nothing. The benchmark is searched in blocks of
     about ``BLOCK_CHARS`` characters, so each broadcast index stays bounded.
     """

@@ -120,6 +120,17 @@ def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
     assert got == {0: (7, False), 1: (7, True)}
 
 
+def test_exact_copy_beside_variants_is_found(spark):
+    rng = random.Random(10)
+    item = "A train leaves the old station with 120 people and after 15 km the driver counts 36 people again before the bridge"
+    variants = [item.replace("120", str(200 + k)).replace("15", str(40 + k)).replace("36", str(70 + k)) for k in range(5)]
+    texts = [f"{item}. {variants[0]}.", ". ".join([*variants[:3], item, *variants[3:]]), f"{prose(rng, 9)}. {' '.join(item.split()[:9])}"]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_leaks(frame(spark, texts), bench).collect()}
+    assert sorted(got) == [0, 1] and all(r.coverage == 1 and r.changed_slots == 0 for r in got.values())
+    assert all(texts[k][r.start : r.end] == item for k, r in got.items())
+
+
 def test_packing_round_trip_and_padding(spark):
     tokenizers = pytest.importorskip("tokenizers")
     import os
