@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, so a benchmark item that was
 copied with other values keeps its template. Windows of template words are looked
-up in the benchmark's windows. Windows that match are gathered into occurrences of the
+up in the benchmark's windows. Windows with numbers or names are also looked up word by
+word, so that copies of items that are mostly numbers or names are found too. Windows that match are gathered into occurrences of the
 item. A document holds an item if one occurrence has enough of the item's windows and
 its placeholders agree: one value of the item always stands for one value of the document.
 """
@@ -48,16 +49,24 @@ def template(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return words, number | name | unit
 
 
-def _windows(t: Tokens, words: np.ndarray, slots: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first token, hash) of each window inside one text with more words than placeholders."""
+def _windows(t: Tokens, words: np.ndarray, slots: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first token, hash, is a template) of the windows inside one text.
+
+    Templates have more words than placeholders. A window with placeholders is also there word by word.
+    """
     n = max(0, len(words) - width + 1)
-    run = np.full(n, width, np.uint64)
-    for i in range(width):
-        run = run * np.uint64(0x100000001B3) + mix(words[i : n + i])
     filled = np.concatenate([[0], np.cumsum(slots)])
-    good = (t.text[:n] == t.text[width - 1 : width - 1 + n]) & ((filled[width : n + width] - filled[:n]) * 2 < width)
-    at = np.flatnonzero(good)
-    return at, mix(run[at])
+    filled = filled[width : n + width] - filled[:n]
+    inside = t.text[:n] == t.text[width - 1 : width - 1 + n]
+    places, hashes = [], []
+    for values, own in ((mix(words), filled * 2 < width), (mix(t.hash), filled > 0)):
+        at = np.flatnonzero(inside & own)
+        run = np.full(len(at), width, np.uint64)
+        for i in range(width):
+            run = run * np.uint64(0x100000001B3) + values[at + i]
+        places.append(at)
+        hashes.append(mix(run))
+    return np.concatenate(places), np.concatenate(hashes), np.repeat([True, False], [len(at) for at in places])
 
 
 class BenchmarkIndex:
@@ -68,16 +77,20 @@ class BenchmarkIndex:
         words, slots = template(t)
         sizes = np.bincount(t.text, minlength=len(texts))
         found = []
+        self.templates = np.zeros(len(words), bool)
         self.widths = sorted({min(window, int(n)) for n in sizes if n})
         for width in self.widths:
-            at, hashes = _windows(t, words, slots, width)
+            at, hashes, templates = _windows(t, words, slots, width)
             own = np.minimum(sizes[t.text[at]], window) == width
+            self.templates[at[own & templates]] = True
             found.append((at[own], hashes[own], np.full(own.sum(), width)))
         at, hashes, widths = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(3))
         order = np.argsort(hashes, kind="stable")
         self.at, self.hashes, self.width = at[order], hashes[order].astype(np.uint64), widths[order]
         self.item, self.value, self.slots = t.text, t.hash, slots
-        self.sizes, self.total = sizes, np.bincount(t.text[self.at], minlength=len(texts))
+        self.sizes = sizes
+        self.total = np.maximum(sizes - window, 0) + 1
+        self.total_templates = np.bincount(t.text[self.templates], minlength=len(texts))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
@@ -105,7 +118,7 @@ class BenchmarkIndex:
         words, slots = template(t)
         doc_at, item_at, widths = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)]
         for width in self.widths:
-            at, hashes = _windows(t, words, slots, width)
+            at, hashes, _ = _windows(t, words, slots, width)
             near = self.seen[hashes >> np.uint64(42)]
             at, hashes = at[near], hashes[near]
             low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
@@ -117,7 +130,9 @@ class BenchmarkIndex:
         d, i, w = np.concatenate(doc_at), np.concatenate(item_at).astype(int), np.concatenate(widths).astype(int)
         order = np.lexsort((d, d - i, self.item[i], t.text[d]))
         d, i, w = d[order], i[order], w[order]
-        return pd.DataFrame({"text": t.text[d], "item": self.item[i], "d": d, "i": i, "w": w})
+        once = (np.diff(d, prepend=-1) != 0) | (np.diff(i, prepend=-1) != 0)
+        d, i, w = d[once], i[once], w[once]
+        return pd.DataFrame({"text": t.text[d], "item": self.item[i], "d": d, "i": i, "w": w, "template": self.templates[i]})
 
     def _judge(self, t: Tokens, hits: pd.DataFrame, occurrence: pd.Series) -> pd.DataFrame:
         """text, item, coverage, agreement, changed_slots, start and end of each occurrence."""
@@ -132,7 +147,9 @@ class BenchmarkIndex:
         out = hits.groupby("o").agg(
             text=("text", "first"), item=("item", "first"), n=("i", "nunique"), first=("d", "min"), last=("d", "max"), w=("w", "max")
         )
-        out["coverage"] = out.n / self.total[out["item"]]
+        templates = hits[hits.template].groupby("o").i.nunique().reindex(out.index).fillna(0)
+        templates = templates / np.maximum(self.total_templates[out["item"]], 1)
+        out["coverage"] = np.maximum(out.n / self.total[out["item"]], templates)
         out["agreement"] = (agreed["max"] / agreed["sum"]).reindex(out.index).fillna(1.0)
         out["changed_slots"] = votes[votes.old != votes.new].groupby("o").n.sum().reindex(out.index).fillna(0).astype(int)
         out["start"], out["end"] = t.start[out["first"]], t.end[out["last"] + out.w - 1]

@@ -131,6 +131,14 @@ def test_exact_copy_beside_variants_is_found(spark):
     assert all(texts[k][r.start : r.end] == item for k, r in got.items())
 
 
+def test_copies_of_items_with_mostly_numbers_or_names_are_found(spark):
+    rng = random.Random(11)
+    items = ["What is 12 + 7?", "Find the mean of 12 15 18 21 24 27 30 33", "Sort Carla Dora Emil Frieda Georg Hanna Ida Jonas Karl Lena"]
+    texts = [f"{prose(rng, 20)}\n{item}\n{prose(rng, 20)}" for item in items] + ["What is 13 + 8?", *ODD_TEXTS]
+    got = {(r.doc_id, r.item_id, r.coverage) for r in decontamination.find_leaks(frame(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert got == {(k, k, 1.0) for k in range(3)}
+
+
 def test_packing_round_trip_and_padding(spark):
     tokenizers = pytest.importorskip("tokenizers")
     import os
