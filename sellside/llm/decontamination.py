@@ -4,8 +4,9 @@ Numbers, names and units become typed placeholders, so a benchmark item that was
 copied with other values keeps its template. Windows of template words are looked
 up in the benchmark's windows. Windows with numbers or names are also looked up word by
 word, so that copies of items that are mostly numbers or names are found too. Windows that match are gathered into occurrences of the
-item. A document holds an item if one occurrence has enough of the item's windows and
-its placeholders agree: one value of the item always stands for one value of the document.
+item. A document holds an item if one occurrence has enough of the item's windows, or a
+long passage without a gap, and its placeholders agree: one value of the item always
+stands for one value of the document.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from sellside.llm.work import text_of
 WINDOW = 8
 MIN_COVERAGE = 0.5
 MIN_AGREEMENT = 0.8
+MIN_PASSAGE = 30
 BLOCK_CHARS = 20_000_000
 UNITS = (
     "mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr ms hz khz mhz ghz w kw mw v a j kj cal kcal pa kpa "
@@ -94,20 +96,24 @@ class BenchmarkIndex:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
-    def search(self, texts: list[str], min_coverage: float, min_agreement: float) -> pd.DataFrame:
+    def search(self, texts: list[str], min_coverage: float, min_agreement: float, min_passage: int) -> pd.DataFrame:
         """text, item, coverage, changed_slots, start, end of each item found."""
         t = tokenize(texts)
         hits = self._hits(t)
         shift = hits.d - hits.i
         other = (hits.text.diff() != 0) | (hits.item.diff() != 0)
-        # Copies with a few words more or less, copies word by word, and parts scattered over the text.
-        levels = (other | (shift.diff() * 2 > self.sizes[hits.item]), other | (shift.diff() != 0), other)
+        moved = other | (shift.diff() != 0)
+        # Copies with a few words more or less, copies word by word, parts scattered over the text, and passages without a gap.
+        levels = (other | (shift.diff() * 2 > self.sizes[hits["item"]]), moved, other, moved | (hits.d.diff() != 1))
         found = []
-        for begins in levels:
+        for level, begins in enumerate(levels):
             if found and hits.empty:
                 break
             out = self._judge(t, hits, begins.cumsum().loc[hits.index])
-            out = out[(out.coverage >= min_coverage) & (out.agreement >= min_agreement)]
+            enough = out.coverage >= min_coverage
+            if level == 3:
+                enough |= out["last"] - out["first"] + out.w >= min_passage
+            out = out[enough & (out.agreement >= min_agreement)]
             out = out.sort_values(["coverage", "changed_slots", "start"], ascending=[False, True, True])
             found.append(out.drop_duplicates(["text", "item"]))
             hits = hits[~(hits.text * len(self.sizes) + hits["item"]).isin(out.text * len(self.sizes) + out["item"])]
@@ -162,11 +168,13 @@ def find_leaks(
     window: int = WINDOW,
     min_coverage: float = MIN_COVERAGE,
     min_agreement: float = MIN_AGREEMENT,
+    min_passage: int = MIN_PASSAGE,
 ) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, coverage, changed_slots, start, end.
 
     One row per input row and item, for the occurrence that has most of the item;
-    ``start`` and ``end`` bound it in code points. Items shorter than ``window`` words are looked up as a whole; null or
+    ``start`` and ``end`` bound it in code points. A passage of ``min_passage`` words
+    counts whatever share of the item it is. Items shorter than ``window`` words are looked up as a whole; null or
     wordless items and texts match nothing. The benchmark is searched in blocks of
     about ``BLOCK_CHARS`` characters, so each broadcast index stays bounded.
     """
@@ -187,7 +195,7 @@ def find_leaks(
             for b in batches:
                 first = 0
                 for part in chunks(list(b.text)):
-                    out = known.search(part, min_coverage, min_agreement)
+                    out = known.search(part, min_coverage, min_agreement, min_passage)
                     if len(out):
                         out.insert(0, "doc_id", b.doc_id.to_numpy()[first + out.text.to_numpy(int)])
                         out.insert(1, "item_id", item_ids[out["item"].to_numpy(int)])

@@ -139,6 +139,14 @@ def test_copies_of_items_with_mostly_numbers_or_names_are_found(spark):
     assert got == {(k, k, 1.0) for k in range(3)}
 
 
+def test_long_passage_of_a_longer_item_is_found(spark):
+    rng = random.Random(12)
+    item = prose(rng, 200).split()
+    texts = [f"{prose(rng, 40)}. {' '.join(item[50 : 50 + n])}. {prose(rng, 40)}" for n in (90, decontamination.MIN_PASSAGE, decontamination.MIN_PASSAGE - 1)]
+    found = decontamination.find_leaks(frame(spark, texts), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: texts[r.doc_id][r.start : r.end].split() for r in found} == {0: item[50:140], 1: item[50 : 50 + decontamination.MIN_PASSAGE]}
+
+
 def test_packing_round_trip_and_padding(spark):
     tokenizers = pytest.importorskip("tokenizers")
     import os
