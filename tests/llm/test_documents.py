@@ -84,9 +84,9 @@ def distance(a: str, b: str) -> int:
 def test_repeated_lines_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 4)
     rng = random.Random(4)
-    pool = [prose(rng, 7)[:45].strip() for _ in range(20)]
+    pool = [prose(rng, 7)[:size].strip() for size in [45] * 20 + [31, 30, 29, 17, 16, 15, 14, 8]]
     docs = []
-    for _ in range(40):
+    for _ in range(60):
         own = []
         for _ in range(4):
             t = rng.choice(pool)
@@ -95,18 +95,19 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch):
                 t = t[:k] + rng.choice(["", "x", t[k] + "y"]) + t[k + 1 :]
             own.append(t)
         docs.append("\n".join(own))
-    docs += [None, "", "short\nshort"]
+    docs += [None, "", "short\nshort", "\t\n\t\n\r\n \r\n\u00a0\n\u00a0", "All rights reserved.", "x\nAll rights reserved."]
     seen: list[str] = []
     want = {}
     for i, text in enumerate(docs):
         for k, line in enumerate((text or "").split("\n")):
             line = line.strip(" ")
-            if len(line) >= lines.MIN_CHARS:
-                if any(abs(len(line) - len(s)) <= 2 and distance(line, s) <= 2 for s in seen):
+            if line.strip():
+                if any(abs(len(line) - len(s)) <= 2 and distance(line, s) <= min(2, len(line) // 15, len(s) // 15) for s in seen):
                     want.setdefault(i, []).append(k)
                 seen.append(line)
     got = {r.doc_id: r.lines for r in lines.repeated_lines(frame(spark, docs)).collect()}
     assert got == want
+    assert got[62] == [1] and got[65] == [1] and 63 not in got
 
 
 def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
