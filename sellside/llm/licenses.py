@@ -1,6 +1,6 @@
 """License texts and notices, found by the digest of their canonical form.
 
-Case, punctuation and copyright lines do not count, and equivalent spellings are
+Case, punctuation and lines that state a copyright do not count, and equivalent spellings are
 one word. Whatever stands at the start of a line and has the words of a known
 licence text or notice from first to last gives that text's digest; digests are
 then joined with the catalogue.
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellside.llm.tokens import chunks, mix, tokenize
+from sellside.llm.tokens import LOWER, chunks, mix, tokenize
 from sellside.llm.work import text_of
 
 # Equivalent spellings: each word on the left reads as the one on the right.
@@ -23,6 +23,11 @@ SPELLINGS = {
     "merchantibility": "merchantability", "noninfringment": "noninfringement", "favour": "favor", "recognised": "recognized",
     "owner": "holder", "owners": "holders", "http": "https",
 }
+# Words after "copyright" in sentences of licences; a line that goes on otherwise names a year or a holder.
+SENTENCE_WORDS = (
+    "notice notices holder holders license licenses law laws statement statements interest interests and or in on to is it as for "
+    "with treaty treaties rights disclaimer permission protection ownership will may shall infringement"
+).split()
 # License names as notices write them, and their identifiers.
 NAMES = {
     "MIT": "MIT", "MIT License": "MIT", "ISC License": "ISC", "Unlicense": "Unlicense", "zlib License": "Zlib",
@@ -83,7 +88,11 @@ def _canonical(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.ones(len(hashes), bool)
     first[1:] = (line[1:] != line[:-1]) | (t.text[1:] != t.text[:-1])
     head = np.flatnonzero(first)
-    dropped = np.repeat(hashes[head] == tokenize(["copyright"]).hash[0], np.diff(np.append(head, len(hashes))))
+    after = np.minimum(head + 1, len(hashes) - 1)
+    runs_on = np.isin(hashes[after], tokenize(SENTENCE_WORDS).hash)
+    runs_on |= (hashes[after] == tokenize(["the"]).hash[0]) & (t.shape[after] == LOWER)
+    states = (hashes[head] == tokenize(["copyright"]).hash[0]) & ~runs_on
+    dropped = np.repeat(states, np.diff(np.append(head, len(hashes))))
     return t.text[~dropped], hashes[~dropped], first[~dropped]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -197,6 +198,17 @@ def test_licenses_ignore_case_marks_and_copyright_lines(spark):
     assert got == {0: (["ISC"], True), 1: (["MIT"], False)}
 
 
+def test_licenses_are_found_in_any_line_wrap():
+    statements = ["Copyright (c) 2020 Somebody", "Copyright 2020", "Copyright Somebody", "COPYRIGHT \u00a9 The Authors", "Copyright The Authors"]
+    whole = dict(sorted(licenses.known_texts(), key=lambda known: len(known[1])))
+    for name in ("MIT", "ISC"):
+        plain = licenses._canonical([whole[name]])[1].tolist()
+        for width in range(20, 121):
+            wrapped = textwrap.fill(whole[name], width)
+            for text in (wrapped, wrapped.lower(), f"{statements[width % 5]}\n\n{wrapped}"):
+                assert licenses._canonical([text])[1].tolist() == plain, (name, width)
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(8)
     junk = [rng.random() < 0.3 for _ in range(400)]
