@@ -8,12 +8,15 @@ then joined with the catalogue.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellside.llm.tokens import LOWER, chunks, mix, tokenize
+from sellside.llm.tokens import LOWER, chunks, mix, powers, tokenize
 from sellside.llm.work import text_of
 
 # Equivalent spellings: each word on the left reads as the one on the right.
@@ -58,6 +61,47 @@ _ISC = (
 )
 
 
+_GNU_HEADER = (
+    "This {thing} is free software; you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+    "Foundation; either version {version} of the License, or (at your option) any later version.",
+    " This {thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.",
+    " You should have received a copy of the {name} along with this {thing}. If not, see <https://www.gnu.org/licenses/>.",
+)
+# First and last words of the file headers that licences give in their own text.
+_HEADERS = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0 (the", "limitations under the License."),
+    "MPL-2.0": ("This Source Code Form is subject to the terms", "/MPL/2.0/."),
+}
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """(identifier, text) of whole licences, of their terms without title or appendix, and of standard file headers."""
+    out = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        forms = [text]
+        if _END_OF_TERMS in text:
+            forms.append(text[: text.index(_END_OF_TERMS) + len(_END_OF_TERMS)])
+        forms += [form[form.index(start) :] for form in forms for start in ("Everyone is permitted", "Preamble\n") if start in form]
+        if re.search(r"(?m)^ *1\. ", text) and len(text) < 2000:
+            forms.append(re.sub(r"(?m)^ *[1-9]\. ", "* ", text))
+        if name.startswith("BSD"):
+            forms += [f"All rights reserved.\n{form}" for form in forms]
+        if name in _HEADERS:
+            first, last = _HEADERS[name]
+            start = text.index(first)
+            forms.append(text[start : text.index(last, start) + len(last)])
+        out += [(name, form) for form in forms]
+    for name, (short, versions) in VERSIONED.items():
+        for version in versions.split():
+            for thing in ("program", "library", "software", "file"):
+                parts = [part.format(thing=thing, name=name, version=version) for part in _GNU_HEADER]
+                out += [(f"{short}-{version}", "".join(parts[:n])) for n in (1, 2, 3)]
+    return out
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(identifier, text) of whole licences and of one-line notices, the latter built from openings and names."""
     names = dict(NAMES)
@@ -67,7 +111,7 @@ def known_texts() -> list[tuple[str, str]]:
     for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         for v in ("3.0", "4.0"):
             names[f"CC {terms} {v}"] = f"CC-{terms}-{v}"
-    out = [("MIT", _PERMIT), ("ISC", _ISC), ("proprietary", "All rights reserved.")]
+    out = [("MIT", _PERMIT), ("ISC", _ISC), ("proprietary", "All rights reserved."), *whole_texts()]
     for name, identifier in names.items():
         for opening in OPENINGS[1:]:
             out += [(identifier, f"{opening}{article}{name}") for article in ("", "the ")]
@@ -96,12 +140,18 @@ def _canonical(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return t.text[~dropped], hashes[~dropped], first[~dropped]
 
 
-def _digests(hashes: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+def _sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the digest of any run of words follows at once, however long it is."""
+    power, inverse = powers(1 << max(19, int(len(hashes) + 1).bit_length()))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes) * power[: len(hashes)], out=total[1:])
+    return total, inverse
+
+
+def _digests(sums: tuple[np.ndarray, np.ndarray], at: np.ndarray, width: int) -> np.ndarray:
     """Digest of the ``width`` words from each place on."""
-    run = np.full(len(at), width, np.uint64)
-    for i in range(width):
-        run = mix(run * np.uint64(0x100000001B3) + hashes[at + i])
-    return run
+    total, inverse = sums
+    return mix((total[at + width] - total[at]) * inverse[at] + np.uint64(width))
 
 
 def catalogue() -> pd.DataFrame:
@@ -109,7 +159,7 @@ def catalogue() -> pd.DataFrame:
     rows = []
     for name, text in known_texts():
         _, hashes, _ = _canonical([text])
-        rows.append((name, len(hashes), int(_digests(hashes, np.zeros(1, int), len(hashes)).view(np.int64)[0]), int(hashes[:2].sum().view(np.int64))))
+        rows.append((name, len(hashes), int(_digests(_sums(hashes), np.zeros(1, int), len(hashes)).view(np.int64)[0]), int(hashes[:2].sum().view(np.int64))))
     return pd.DataFrame(rows, columns=["license", "words", "digest", "opening"]).drop_duplicates("digest")
 
 
@@ -130,11 +180,12 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             text, hashes, first = _canonical(part)
             at = np.flatnonzero(first[:-1])
             at = at[np.isin(hashes[at] + hashes[at + 1], openings)]
+            sums = _sums(hashes)
             best: dict[int, tuple[int, int]] = {}
             for width, own in table.groupby("words"):
                 fits = at[at + width <= len(hashes)]
                 fits = fits[text[fits] == text[fits + width - 1]]
-                found = _digests(hashes, fits, int(width)).view(np.int64)
+                found = _digests(sums, fits, int(width)).view(np.int64)
                 for place, digest in zip(fits[np.isin(found, own.digest)], found[np.isin(found, own.digest)], strict=True):
                     best[int(place)] = (int(digest), int(width))
             rows: list[list[dict]] = [[] for _ in part]

@@ -39,7 +39,7 @@ def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     both = []
     for base in (_BASE, pow(_BASE, -1, _WRAP)):
@@ -94,7 +94,7 @@ def tokenize(texts: Sequence[str], marks: bool = False, prefixes: Sequence[int]
     stops = np.append(edge, len(cls))
     ends = stops[np.searchsorted(stops, starts, "right")]
     size = 1 << max(19, int(len(codes) + 1).bit_length())
-    power, inverse = _powers(size)
+    power, inverse = powers(size)
     value = np.where(codes < 65535, lower[low], codes).astype(np.uint64) + np.uint64(0x51)
     value = value * np.uint64(0xD6E8FEB86659FD93)
     value ^= value >> np.uint64(32)

@@ -209,6 +209,24 @@ def test_licenses_are_found_in_any_line_wrap():
                 assert licenses._canonical([text])[1].tolist() == plain, (name, width)
 
 
+def test_whole_licenses_and_file_headers_are_found(spark):
+    whole = dict(sorted(licenses.whole_texts(), key=lambda known: len(known[1])))
+    names = ["BSD-2-Clause", "BSD-3-Clause", "Zlib", "Unlicense", "GPL-2", "GPL-3", "Apache-2.0", "MPL-2.0"]
+    texts = [f"Copyright (c) 2020 Somebody\n\n{whole[name]}" for name in names]
+    wrapped = ["\n\n".join(textwrap.fill(part, 66) for part in text.split("\n\n")) for text in texts]
+    header = """# Copyright 2020 Somebody
+    # This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or
+    # (at your option) any later version.
+    import os"""
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.find_licenses(frame(spark, [*texts, header, *wrapped])).collect()}
+    assert [got[k][1] for k in range(len(names) + 1)] == [True] * len(names) + [False]
+    assert all(name in got[k][0] and name in got[k + len(names) + 1][0] for k, name in enumerate(names))
+    assert got[len(names)][0] == ["GPL-3"]
+    assert got[0][0] == ["BSD-2-Clause"] and got[1][0] == ["BSD-3-Clause"]
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(8)
     junk = [rng.random() < 0.3 for _ in range(400)]
