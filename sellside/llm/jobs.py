@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellside.llm.alignment import align_tokens, count_links, read_tokenizers
 from sellside.llm.decontamination import find_leaks
 from sellside.llm.language import language_of, train_profiles
 from sellside.llm.licenses import find_licenses
@@ -90,3 +91,12 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a known licence text or notice."""
     return find_licenses(table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    docs, files = table(spark, tables_dir, "documents"), read_tokenizers(tokenizer_dir)
+    aligned = align_tokens(docs, *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = count_links(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
