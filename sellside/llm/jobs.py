@@ -16,7 +16,8 @@ from sellside.llm.personal import BASE_KINDS, find_personal_data, spans_text
 from sellside.llm.quality import quality_score, train_quality
 from sellside.llm.toxicity import toxicity_score, train_toxicity
 from sellside.llm.vectors import similar_vectors
-from sellside.llm.work import fold_of, table
+from sellside.llm.whitening import fit_whitening, identity_error, usable, whiten
+from sellside.llm.work import fold_of, stored, table
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -100,3 +101,15 @@ def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     found = count_links(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the 32 strongest components, one row per vector and component."""
+    vectors = usable(table(spark, tables_dir, "embeddings"))
+    rows = stored(whiten(vectors, fit_whitening(vectors)), "whitened")
+    each = rows.select("vec_id", "n", "deviation", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of"))
+    number = lambda name: F.nullif(F.col(f"of.{name}"), F.lit(float("nan"))).alias(name)
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", number("whitened"), number("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
