@@ -14,10 +14,11 @@ from sellside.llm.near_duplicates import near_duplicates
 from sellside.llm.packing import cut_documents, pack_pieces, read_vocabulary
 from sellside.llm.personal import BASE_KINDS, find_personal_data, spans_text
 from sellside.llm.quality import quality_score, train_quality
+from sellside.llm.sharding import even_tree, grown, place, with_slots
 from sellside.llm.toxicity import toxicity_score, train_toxicity
 from sellside.llm.vectors import similar_vectors
 from sellside.llm.whitening import fit_whitening, identity_error, usable, whiten
-from sellside.llm.work import fold_of, stored, table
+from sellside.llm.work import fold_of, stored, table, text_of
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -113,3 +114,14 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", number("whitened"), number("explained"),
         F.lit(identity_error(rows)).alias("identity_error"),
     )
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document among 24 shards, and its shard among 25."""
+    text = text_of(F.col("text"))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law")
+    )
+    tree = even_tree(regions=2, racks=3, shards=4)
+    placed = with_slots(place(place(docs, tree), grown(tree), "grown_shard"))
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
