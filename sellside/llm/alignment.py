@@ -20,6 +20,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from sellside.llm.work import stored
 
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 23
 BATCH_CHARS = 1 << 15
 _WORD_END = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
 
@@ -88,12 +89,14 @@ class Aligner:
         codes = np.frombuffer(source.encode("utf-32-le"), np.uint32)
         at = np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))])
         found = self.a.encode(source, add_special_tokens=False)
-        a, spans = np.array(found.ids, np.int64), at[np.array(found.offsets, np.int64).reshape(-1, 2)]
-        pieces = np.array([(p.id, p.begin, p.end) for p in self.b.encode(text, return_type="proto").pieces], np.int64).reshape(-1, 3)
-        b, expected = pieces[:, 0], source.encode()
-        if b"".join([self.bytes_a[i] for i in a]) != expected or b"".join([self.bytes_b[i] for i in b]) != expected:
+        ids_a, spans = found.ids, at[np.fromiter(chain.from_iterable(found.offsets), np.int64)]
+        pieces = self.b.encode(text, return_type="proto").pieces
+        ids_b, begins, ends = [p.id for p in pieces], np.array([p.begin for p in pieces]), np.array([p.end for p in pieces])
+        expected = source.encode()
+        if b"".join([self.bytes_a[i] for i in ids_a]) != expected or b"".join([self.bytes_b[i] for i in ids_b]) != expected:
             return None
-        return a, byte_ends(spans[:, 0], spans[:, 1], self.sizes_a[a]), b, byte_ends(pieces[:, 1] + 1, pieces[:, 2] + 1, self.sizes_b[b])
+        a, b = np.array(ids_a), np.array(ids_b)
+        return a, byte_ends(spans[::2], spans[1::2], self.sizes_a[a]), b, byte_ends(begins + 1, ends + 1, self.sizes_b[b])
 
     def words(self, words: list[str]) -> Words:
         """Align distinct words, many at a time as one text."""
