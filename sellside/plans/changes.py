@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellside.operators import changes as C
+from sellside.operators import history
 from sellside.session import job_folder
 from sellside.sources import sinks
 from sellside.sources.tables import load
@@ -202,6 +203,12 @@ def listing_state_as_of(
     return _replay_and_write(spark, listings, upto, "listing_state_as_of", out_dir)
 
 
+def listing_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Periods of unchanged status and list price of every listing, deleted ones included; written out."""
+    listings, changes = _inputs(spark, tables_dir)
+    return sinks.write_table(history.periods(listings, changes, _max_id(listings)), out_dir or job_folder(spark, "listing_history"))
+
+
 def top_changed_listings(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k listings with the most change requests (ties: lower id first)."""
     changes = load(spark, tables_dir, "listing_changes")
