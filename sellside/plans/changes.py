@@ -9,13 +9,17 @@ recomputes from the same inputs and never applies a change twice.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellside import schema
 from sellside.operators import changes as C
 from sellside.operators import history
 from sellside.session import job_folder
-from sellside.sources import sinks
+from sellside.sources import sinks, store
 from sellside.sources.tables import load
 
 # Moment used by the as-of rebuild when the caller gives none (UTC).
@@ -194,6 +198,62 @@ def apply_listing_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _replay_and_write(spark, listings, changes, "apply_listing_changes", out_dir)
 
 
+def _apply_month(spark: SparkSession, inputs: tuple[DataFrame, DataFrame, DataFrame], max_id: int, month: dt.date, path: str) -> None:
+    """Bring the table stored below ``path`` up to the end of ``month`` and record what changed.
+
+    Only listings that the month's requests name are replayed, from their first row
+    on, so that late requests take their place before those of earlier months.
+    """
+    listings, changes, added = inputs
+    fresh = changes.where(F.col("month") == F.lit(month))
+    named = fresh.where(F.col("action") != "add").select(F.col("listing_id").alias("id"))
+    named = named.unionByName(added.where(F.col("month") == F.lit(month)).select("id")).where("id IS NOT NULL").distinct().checkpoint()
+    of_named = changes.where(F.col("month") <= F.lit(month)).join(named, F.col("listing_id") == F.col("id"), "left_semi")
+    known = added.where(F.col("month") <= F.lit(month)).join(named, "id", "left_semi")
+    after = C.replay(listings.join(named, "id", "left_semi"), of_named, max_id, known)
+    before = store.read(spark, f"{path}/listings", schema.LISTING_SCHEMA).join(named, "id", "left_semi")
+    row = F.struct(*schema.LISTING_COLUMNS)
+    pairs = before.select("id", row.alias("before")).join(after.select("id", row.alias("after")), "id", "full")
+    altered = pairs.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.lit(month).alias("run_month"), F.col("after").isNull().alias("removed"), F.col("before").isNull().alias("added"),
+        "id", *[F.col(f"after.{c}").alias(c) for c in schema.LISTING_COLUMNS if c != "id"],
+    )
+    folder = f"altered/{month}-{uuid.uuid4().hex}"
+    store.change(sinks.write_table(altered, f"{path}/{folder}"), f"{path}/listings", schema.LISTING_SCHEMA, label=folder)
+
+
+def incremental_listing_changes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, part_ids: int = store.PART_IDS
+) -> DataFrame:
+    """Apply the change log month by month of arrival, rewriting only the parts of the table that change.
+
+    One row per month and listing that it altered. The table lies below ``out_dir``
+    (``store.read`` gives its current rows); months finished there earlier are not applied again.
+    """
+    path = out_dir or job_folder(spark, "incremental_listing_changes")
+    listings, changes = _inputs(spark, tables_dir)
+    max_id = _max_id(listings)
+    if store.manifest(spark, f"{path}/listings") is None:
+        store.create(listings.select(*schema.LISTING_COLUMNS), f"{path}/listings", part_ids)
+    changes = changes.withColumn("month", F.to_date(F.date_trunc("month", "received_at")))
+    months = [r[0] for r in changes.select("month").distinct().orderBy("month").collect()]
+    added = C.added_listings(changes, max_id, batch="month").checkpoint()
+
+    def finished() -> dict[str, str]:
+        labels = store.manifest(spark, f"{path}/listings").where("label IS NOT NULL").select("label").distinct().collect()
+        return {r.label.split("/")[1][:10]: r.label for r in labels}
+
+    for month in months:
+        if str(month) not in finished():
+            _apply_month(spark, (listings, changes, added), max_id, month, path)
+    folders = [f"{path}/{f}" for f in finished().values()]
+    kind = F.when(F.col("removed"), "removed").when(F.col("added"), "added").otherwise("changed").alias("change")
+    columns = ["status", "list_price", "views", "last_updated"]
+    if not folders:
+        return listings.limit(0).select(F.current_date().alias("run_month"), "id", F.lit("").alias("change"), *columns)
+    return spark.read.parquet(*folders).select("run_month", "id", kind, *columns)
+
+
 def listing_state_as_of(
     spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:

@@ -65,11 +65,17 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("append").json(path)
 
 
-def append_text(df: DataFrame, path: str) -> None:
-    """Append the single string column of ``df`` as text lines."""
-    df.write.mode("append").text(path)
+def append_lines(df: DataFrame, path: str) -> None:
+    """Add the lines of ``df`` (one string column) to the log ``path``, below those already there.
+
+    Each call writes a folder of its own, numbered in order, so files by name, and
+    the rows of ``df`` within them, give the log's lines from first to last.
+    """
+    earlier = read_lines(df.sparkSession, path)
+    number = (earlier.agg(F.max("part")).first()[0] or 0) + 1 if earlier is not None else 1
+    df.write.text(f"{path}/part={number:09d}")
 
 
-def read_text_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """Lines written by :func:`append_text`, or None before the first of them."""
-    return read_if_present(lambda: spark.read.text(path))
+def read_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """Lines (``value``) written by :func:`append_lines`, with the ``part`` that added them; None before the first."""
+    return read_if_present(lambda: spark.read.schema("value string, part int").text(path))
