@@ -205,8 +205,8 @@ def _apply_month(spark: SparkSession, inputs: tuple[DataFrame, DataFrame, DataFr
     on, so that late requests take their place before those of earlier months.
     """
     listings, changes, added = inputs
-    fresh = changes.where(F.col("month") == F.lit(month))
-    named = fresh.where(F.col("action") != "add").select(F.col("listing_id").alias("id"))
+    fresh = changes.where((F.col("month") == F.lit(month)) & (F.col("action") != "add"))
+    named = fresh.select(F.col("listing_id").alias("id"))
     named = named.unionByName(added.where(F.col("month") == F.lit(month)).select("id")).where("id IS NOT NULL").distinct().checkpoint()
     of_named = changes.where(F.col("month") <= F.lit(month)).join(named, F.col("listing_id") == F.col("id"), "left_semi")
     known = added.where(F.col("month") <= F.lit(month)).join(named, "id", "left_semi")
@@ -215,13 +215,18 @@ def _apply_month(spark: SparkSession, inputs: tuple[DataFrame, DataFrame, DataFr
     row = F.struct(*schema.LISTING_COLUMNS)
     pairs = before.select("id", row.alias("before")).join(after.select("id", row.alias("after")), "id", "full")
     altered = pairs.where(~F.col("before").eqNullSafe(F.col("after"))).select(
-        F.lit(month).alias("run_month"), F.col("after").isNull().alias("removed"), F.col("before").isNull().alias("added"),
+        F.col("after").isNull().alias("removed"), F.col("before").isNull().alias("added"),
         "id", *[F.col(f"after.{c}").alias(c) for c in schema.LISTING_COLUMNS if c != "id"],
     )
-    folder = f"altered/{month}-{uuid.uuid4().hex}"
+    folder = f"altered/run_month={month}/attempt={uuid.uuid4().hex}"
     store.change(sinks.write_table(altered, f"{path}/{folder}"), f"{path}/listings", schema.LISTING_SCHEMA, label=folder)
 
 
+def _by_month(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.partitionBy("month").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def incremental_listing_changes(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, part_ids: int = store.PART_IDS
 ) -> DataFrame:
@@ -235,23 +240,24 @@ def incremental_listing_changes(
     max_id = _max_id(listings)
     if store.manifest(spark, f"{path}/listings") is None:
         store.create(listings.select(*schema.LISTING_COLUMNS), f"{path}/listings", part_ids)
-    changes = changes.withColumn("month", F.to_date(F.date_trunc("month", "received_at")))
-    months = [r[0] for r in changes.select("month").distinct().orderBy("month").collect()]
-    added = C.added_listings(changes, max_id, batch="month").checkpoint()
+    # Stored by month of arrival, so that a run reads no later months.
+    changes = _by_month(changes.withColumn("month", F.to_date(F.date_trunc("month", "received_at"))), f"{path}/log-{uuid.uuid4().hex}")
+    added = _by_month(C.added_listings(changes, max_id, batch="month"), f"{path}/added-{uuid.uuid4().hex}")
 
-    def finished() -> dict[str, str]:
-        labels = store.manifest(spark, f"{path}/listings").where("label IS NOT NULL").select("label").distinct().collect()
-        return {r.label.split("/")[1][:10]: r.label for r in labels}
+    def finished() -> list[str]:
+        labels = store.manifest(spark, f"{path}/listings").where("label IS NOT NULL").select("label").distinct()
+        return [r.label for r in labels.collect()]
 
-    for month in months:
-        if str(month) not in finished():
+    done = {folder.split("/")[1] for folder in finished()}
+    for month in sorted(r[0] for r in changes.select("month").distinct().collect()):
+        if f"run_month={month}" not in done:
             _apply_month(spark, (listings, changes, added), max_id, month, path)
-    folders = [f"{path}/{f}" for f in finished().values()]
+    folders = [f"{path}/{f}" for f in finished()]
     kind = F.when(F.col("removed"), "removed").when(F.col("added"), "added").otherwise("changed").alias("change")
     columns = ["status", "list_price", "views", "last_updated"]
     if not folders:
         return listings.limit(0).select(F.current_date().alias("run_month"), "id", F.lit("").alias("change"), *columns)
-    return spark.read.parquet(*folders).select("run_month", "id", kind, *columns)
+    return spark.read.option("basePath", f"{path}/altered").parquet(*folders).select("run_month", "id", kind, *columns)
 
 
 def listing_state_as_of(
