@@ -34,6 +34,7 @@ from sellside.llm.work import stored
 BLOCK_CHARS = 1 << 23
 BATCH_CHARS = 1 << 15
 _WORD_END = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
+_OPEN_EDGE = re.compile(r"[^\w!-~]|(?s:.*)[^\w!-~]\Z")
 
 
 def read_tokenizers(folder: str | None = None) -> tuple[bytes, bytes]:
@@ -98,12 +99,13 @@ class Aligner:
         a, b = np.array(ids_a), np.array(ids_b)
         return a, byte_ends(spans[::2], spans[1::2], self.sizes_a[a]), b, byte_ends(begins + 1, ends + 1, self.sizes_b[b])
 
-    def words(self, words: list[str]) -> Words:
-        """Align distinct words, many at a time as one text."""
+    def words(self, words: list[str], alone: int = 0) -> Words:
+        """Align distinct words, many at a time as one text, but the last ``alone`` words each by itself."""
         sizes = np.cumsum([len(w) + 1 for w in words])
-        parts, first = [], 0
+        parts, first, joined_to = [], 0, len(words) - alone
         while first < len(words):
-            last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + BATCH_CHARS)))
+            last = int(np.searchsorted(sizes[:joined_to], (sizes[first - 1] if first else 0) + BATCH_CHARS))
+            last = max(first + 1, last)
             parts += self._batch(words[first:last])
             first = last
         joined = [np.concatenate([getattr(p, f) for p in parts]) for f in ("valid", "n_a", "n_b", "n_groups", "n_links", "pairs")]
@@ -182,7 +184,11 @@ def _align_block(texts: list[str | None], aligner: Aligner, block: int) -> dict[
     if not len(distinct):
         found = Words(np.zeros(0, bool), *[np.zeros(0, np.int64)] * 5, [])
     else:
-        found = aligner.words(list(distinct))
+        # White space at the edge of a text would merge with a space that joins two words.
+        edge = np.array([_OPEN_EDGE.match(w) is not None for w in distinct])
+        order = np.argsort(edge, kind="stable")
+        number = np.argsort(order)[number]
+        found = aligner.words(list(distinct[order]), int(edge.sum()))
     text = np.repeat(np.arange(n), per_text)
     spoilt = np.bincount(text[~found.valid[number]], minlength=n) > 0
     kept = ~spoilt[text]

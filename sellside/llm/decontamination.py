@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellside.llm.tokens import DIGITS, TITLE, Tokens, chunks, mix, tokenize
-from sellside.llm.work import text_of
+from sellside.llm.work import as_text, text_of
 
 WINDOW = 8
 MIN_COVERAGE = 0.5
@@ -183,8 +183,8 @@ def find_leaks(
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
     types = (docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString())
-    schema = f"doc_id {types[0]}, item_id {types[1]}, coverage double, changed_slots long, start long, end long"
-    texts = docs.select("doc_id", text_of(F.col("text")).alias("text"))
+    schema = f"doc_id string, item_id {types[1]}, coverage double, changed_slots long, start long, end long"
+    texts = docs.select(as_text("doc_id"), text_of(F.col("text")).alias("text"))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
@@ -204,4 +204,4 @@ def find_leaks(
 
         part = texts.mapInPandas(search, schema)
         found = part if found is None else found.unionByName(part)
-    return found
+    return found.withColumn("doc_id", F.col("doc_id").cast(types[0]))

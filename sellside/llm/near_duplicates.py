@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sellside.llm.links import components, local_roots
 from sellside.llm.tokens import chunks, mix, tokenize, windows
-from sellside.llm.work import stored, text_of
+from sellside.llm.work import as_text, stored, text_of
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -91,7 +91,8 @@ def sign_documents(docs: DataFrame, words: int, trees: int, depth: int) -> DataF
                     out.loc[full, "trees"] = pd.Series(list(_signatures(some, trees, depth)), index=out.index[full])
                 yield out
 
-    return docs.select("doc_id", text_of(F.col("text")).alias("text")).mapInPandas(sign, "doc_id long, digest string, trees array<long>")
+    signed = docs.select(as_text("doc_id"), text_of(F.col("text")).alias("text")).mapInPandas(sign, "doc_id string, digest string, trees array<long>")
+    return signed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

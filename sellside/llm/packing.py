@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellside.llm.tokens import chunks
-from sellside.llm.work import stored, text_of
+from sellside.llm.work import as_text, stored, text_of
 
 CAPACITY = 1024
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXT_END = "<|endoftext|>"
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 END_ID = 0
 
 
@@ -35,12 +38,30 @@ def read_vocabulary(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def encoder(vocabulary: bytes):
-    """An encoder for rank lines; the vocabulary's end-of-text mark keeps its own id."""
+def encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """Token ids of a text by rank lines; the vocabulary's end-of-text mark keeps its own id.
+
+    The splitting pattern fails on very long runs of white space. It would make one
+    word of such a run, but for the last blank before a word, so these are cut out and encoded whole.
+    """
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
+    texts = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
+    blanks = tiktoken.Encoding("byte_bpe_blanks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return texts.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts, at = [], 0
+            for run in LONG_BLANK.finditer(text):
+                end = run.end() - (run.end() < len(text))
+                parts += [texts.encode_to_numpy(text[at : run.start()], allowed_special="all"), blanks.encode_to_numpy(text[run.start() : end])]
+                at = end
+            return np.concatenate([*parts, texts.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def cut_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -> DataFrame:
@@ -54,22 +75,23 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
-        encode = encoder(lines.value).encode_to_numpy
+        encode = encoder(lines.value)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for b in batches:
             ids_of = iter(b.doc_id)
             for part in chunks(list(b.text)):
                 rows = []
                 for text in part:
-                    doc_id, ids = next(ids_of), np.append(encode(text, allowed_special="all"), END_ID).astype("<u4")
+                    doc_id, ids = next(ids_of), np.append(encode(text), END_ID).astype("<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start : start + capacity]
                         rows.append((doc_id, start, len(piece), len(ids), piece.tobytes(), task, seen[len(piece)]))
                         seen[len(piece)] += 1
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "token_ids", "task", "place"])
 
-    schema = f"doc_id {id_type}, start long, length long, doc_tokens long, token_ids binary, task int, place long"
-    return docs.select("doc_id", text_of(F.col("text")).alias("text")).mapInPandas(cut, schema)
+    schema = "doc_id string, start long, length long, doc_tokens long, token_ids binary, task int, place long"
+    pieces = docs.select(as_text("doc_id"), text_of(F.col("text")).alias("text")).mapInPandas(cut, schema)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def _cost(fill: np.ndarray | int, capacity: int) -> np.ndarray:

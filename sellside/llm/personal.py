@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellside.llm.linear import sigmoid
-from sellside.llm.work import bounded_rows, stored, text_of
+from sellside.llm.work import stored, text_of
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 MORE_KINDS = ("credential", "telephone", "name")
-MAX_FITTED_SPANS = 20_000
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -137,30 +136,34 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     return out
 
 
-def reliabilities(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Probability that each span is personal data, from the labelers' votes (1, 0, -1) alone."""
+def reliabilities(votes: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Probability that spans with each row of votes (1, 0, -1) are personal data; ``times`` counts these spans."""
     p = sigmoid(1.5 * votes.sum(1))
     for _ in range(rounds):
-        odds = np.full(len(votes), np.log(np.clip(p.mean(), 0.02, 0.98) / np.clip(1 - p.mean(), 0.02, 0.98)))
+        share = np.clip((p * times).sum() / times.sum(), 0.02, 0.98)
+        odds = np.full(len(votes), np.log(share / (1 - share)))
         for j in range(votes.shape[1]):
             for value in (-1, 0, 1):
                 cast = votes[:, j] == value
-                rate = [(w[cast].sum() + 1) / (w.sum() + 3) for w in (1 - p, p)]
+                rate = [(w[cast].sum() + 1) / (w.sum() + 3) for w in (times * (1 - p), times * p)]
                 odds[cast] += np.log(rate[1] / rate[0])
         p = sigmoid(odds)
     return p
 
 
-def train_spans(spans: np.ndarray) -> np.ndarray:
-    """Weights of the span classifier, the last being the constant; without spans all are 0."""
+def train_spans(spans: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Weights of the span classifier, the last being the constant, from distinct inputs and how often each occurs.
+
+    Without spans all are 0.
+    """
     if not len(spans):
         return np.zeros(4 + len(MORE_KINDS) + 1)
-    target = reliabilities(spans[:, :4])
+    target = reliabilities(spans[:, :4], times)
     x = np.column_stack([spans, np.ones(len(spans))])
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = sigmoid(x @ w)
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), x.T @ (target - p) - w)
+        w += np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + np.eye(len(w)), x.T @ (times * (target - p)) - w)
     return w
 
 
@@ -180,19 +183,18 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["base", "more"])
 
 
-def find_personal_data(docs: DataFrame, max_fitted: int = MAX_FITTED_SPANS) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id with ``base`` and ``spans``: arrays of (kind, start, end), each by start, then kind.
 
     One row per input row; null and empty texts have no spans. ``spans`` holds the
     base spans and the candidates that the classifier gives 0.5 or more. It is
-    fitted on at most ``max_fitted`` candidates, picked by hash.
+    fitted on all candidates, counted by their votes and kind.
     """
     scan = F.pandas_udf(_scan, SCANNED)
     scanned = docs.select("doc_id", scan(text_of(F.col("text"))).alias("s"))
     found = stored(scanned.select("doc_id", "s.base", "s.more"), "spans")
-    flat = found.select("doc_id", F.explode("more").alias("c")).select("doc_id", "c.start", "c.inputs")
-    sample = bounded_rows(flat, max_fitted, "doc_id", "start").toPandas()
-    weights = train_spans(np.array(sample.inputs.to_list()).reshape(len(sample), -1))
+    votes = found.select(F.explode("more").alias("c")).groupBy("c.inputs").count().orderBy("inputs").collect()
+    weights = train_spans(np.array([r["inputs"] for r in votes]), np.array([r["count"] for r in votes]))
 
     def wanted(c: Column) -> Column:
         return sum((c["inputs"][k] * float(w) for k, w in enumerate(weights[:-1])), F.lit(float(weights[-1]))) >= 0

@@ -11,6 +11,8 @@ import numpy as np
 
 EPS, TINY = np.finfo(float).eps, np.finfo(float).tiny
 CLOSE = 1e-3
+# Squared singular values below this share of the largest are zero but for rounding.
+NOTHING = 1e-28
 
 
 def right_singular(r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def directions(a: np.ndarray, b: np.ndarray, values: np.ndarray) -> np.ndarray:
     n = len(a)
     found, start = np.zeros((n, n)), 0
     for k, value in enumerate(values):
-        if k and values[k - 1] - value > CLOSE * values[k - 1]:
+        if k and values[k - 1] - value > CLOSE * values[k - 1] + NOTHING:
             start = k
         solve, twist = _twisted(a * a, b / a[:-1], value)
         x = np.zeros(n)

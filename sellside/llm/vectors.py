@@ -10,6 +10,7 @@ bounds the approximation, so coding itself loses no pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,26 +126,10 @@ def _search(quantiser, threshold: float):
     return search
 
 
-def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int = PROBES) -> DataFrame:
-    """vec_id, n_links, component_id and kept, one row per input row.
-
-    Vectors are compared if their labels are equal and not null. Null or zero
-    vectors, those of another length than most, those with null or non-finite
-    components and rows without vec_id link with nothing. vec_id is taken as
-    unique. The index is fitted on at most ``MAX_FITTED_ROWS`` vectors, picked by
-    hash; every vector is filed and searched.
-    """
-    spark = vectors.sparkSession
-    usable = vectors.where("vec_id is not null and label is not null and embedding is not null and size(embedding) > 0")
-    usable = usable.select(F.col("vec_id").alias("id"), F.col("label").cast("int").alias("label"), F.col("embedding").alias("vector"))
-    unit = stored(usable.mapInPandas(_unit_vectors, "id long, label int, vector array<double>"), "unit-vectors")
-    widths = unit.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    nothing = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if widths is None:
-        return nothing
-    unit = unit.where(F.size("vector") == widths["width"])
+def _linked(unit: DataFrame, count: int, threshold: float, probes: int) -> DataFrame:
+    """id, links and root of the vectors that have links among ``count`` unit vectors of one length."""
     sample = np.stack(bounded_rows(unit.select("id", "vector"), MAX_FITTED_ROWS, "id").toPandas().vector.to_numpy())
-    quantiser = spark.sparkContext.broadcast(fit_quantiser(sample, widths["count"]))
+    quantiser = unit.sparkSession.sparkContext.broadcast(fit_quantiser(sample, count))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -167,7 +152,27 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: in
         return rows.withColumns({"i": F.col("own" if asks else "other"), "j": F.col("other" if asks else "own")}).drop("own", "other", "held_blocks", "asking_blocks")
 
     both = dealt(asking, True).unionByName(dealt(coded.withColumn("list", F.col("near")[0]), False))
-    found = stored(both.groupBy("label", "list", "i", "j").applyInPandas(_search(quantiser, threshold), "id long, links long, root long"), "vector-links")
+    found = both.groupBy("label", "list", "i", "j").applyInPandas(_search(quantiser, threshold), "id long, links long, root long")
+    return stored(found, "vector-links")
+
+
+def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int = PROBES) -> DataFrame:
+    """vec_id, n_links, component_id and kept, one row per input row.
+
+    Vectors are compared if their labels are equal and not null. Null or zero
+    vectors, those with null or non-finite components and rows without vec_id link
+    with nothing; nor do vectors of different lengths. vec_id is taken as unique.
+    Each length has its own index, fitted on at most ``MAX_FITTED_ROWS`` vectors,
+    picked by hash; every vector is filed and searched.
+    """
+    usable = vectors.where("vec_id is not null and label is not null and embedding is not null and size(embedding) > 0")
+    usable = usable.select(F.col("vec_id").alias("id"), F.col("label").cast("int").alias("label"), F.col("embedding").alias("vector"))
+    unit = stored(usable.mapInPandas(_unit_vectors, "id long, label int, vector array<double>"), "unit-vectors")
+    widths = unit.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()
+    if not widths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    linked = [_linked(unit.where(F.size("vector") == r["width"]), r["count"], threshold, probes) for r in widths]
+    found = reduce(DataFrame.unionByName, linked)
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")).where("a != b")).withColumnRenamed("id", "vec_id")
     links = found.groupBy(F.col("id").alias("vec_id")).agg(F.sum("links").alias("links"))
     out = vectors.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")

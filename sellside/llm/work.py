@@ -34,6 +34,11 @@ def text_of(column: Column) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def as_text(column: str) -> Column:
+    """An id as text, for functions that read pandas columns: those turn whole numbers beside a null into floats."""
+    return F.col(column).cast("string").alias(column)
+
+
 def bounded_rows(df: DataFrame, most: int, *keys: str) -> DataFrame:
     """At most ``most`` rows, picked by the hash of ``keys``: the same rows on every run."""
     return df.orderBy(F.xxhash64(*keys), *keys).limit(most)

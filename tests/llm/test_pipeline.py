@@ -25,3 +25,9 @@ def test_line_stage_takes_further_columns_with_any_name(spark, sf001):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines string, gone long")
     got = corpus_pipeline.drop_repeated_lines(spark, docs, sf001).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [rows[0], (2, "second", None, 6), rows[3]]
+
+
+def test_line_stage_keeps_lines_of_texts_that_share_an_id(spark, sf001):
+    rows = [(1, "a repeated line that is long enough"), (2, "only here and nowhere else\na repeated line that is long enough"), (2, "the first line of another text\nits own second line")]
+    got = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), sf001).collect()
+    assert sorted(tuple(r) for r in got) == [rows[0], (2, "only here and nowhere else"), rows[2]]

@@ -26,3 +26,11 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert all(got[i].n_links <= near[i].sum() for i in range(300)) and found >= 0.9 * near.sum() > 0
     assert all(got[i].kept and got[i].n_links == 0 for i in range(300, 306))
     assert vectors.similar_vectors(df.where("false")).count() == 0
+
+
+def test_vectors_of_each_length_link(spark):
+    """Made-up vectors of two models: close ones of either length link, and lengths never mix."""
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8).tolist(), 0) for i in range(20)] + [(20, [1.0, 2.0, 3.0], 0), (21, [1.0, 2.0, 3.01], 0), (22, [-1.0, 2.0, 3.0], 0)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got[20] == (1, 20) and got[21] == (1, 20) and got[22] == (0, 22)
