@@ -26,9 +26,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that occur earlier in the corpus, and documents of which nothing else is left."""
-    gone = stored(repeated_lines(docs), "repeated-lines").alias("gone")
-    joined = docs.alias("docs").join(gone, F.col("docs.doc_id") == F.col("gone.doc_id"), "left")
+    """Remove lines that occur earlier in the corpus, and documents of which nothing else is left.
+
+    Rows with one doc_id but different texts are documents of their own; equal rows count as one.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    gone = stored(repeated_lines(docs.select(row.alias("doc_id"), "text")), "repeated-lines").alias("gone")
+    # The lines to remove grow with the corpus, so they are never broadcast.
+    joined = docs.withColumn("_row", row).alias("docs").join(gone.hint("merge"), F.col("docs._row") == F.col("gone.doc_id"), "left")
     text = without_lines(F.col("docs.text"), F.col("gone.lines"))
     left = joined.where(F.col("gone.lines").isNull() | (F.trim(text) != ""))
     return left.select(*[text.alias(c) if c == "text" else F.col(f"docs.{c}") for c in docs.columns])
