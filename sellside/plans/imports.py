@@ -196,8 +196,7 @@ def import_counts(spark: SparkSession, tables_dir: str, force: bool = False, dry
     if dry_run:
         ins = files.select("file_id", F.lit(0).cast("long").alias("rows_inserted"))
     else:
-        inserted, _ = _insertions(spark, tables_dir, force)
-        ins = inserted.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("rows_inserted"))
+        ins = I.insert_counts(files, load(spark, tables_dir, "imports"), listings, force)
     per_file = (
         files.select("file_id")
         .join(parsed, "file_id", "left")

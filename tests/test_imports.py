@@ -304,3 +304,20 @@ def test_every_typed_value_of_hand_made_files(spark, tmp_path):
         {"sku": "", "title": "Mug", "status": "Active", "sold_date": day, "last_updated": dt.datetime(2025, 10, 2, 1, 2, 3)},
         {"sku": "m2", "title": "Mug", "status": "sold", "list_price": Decimal("5.25"), "views": 7},
     ]
+
+
+def test_small_import_does_not_shuffle_stored_listings(spark):
+    """The only rows of the stored table that move are those with an incoming pair."""
+    import datetime as dt
+
+    from sellside.operators import imports as I
+
+    pairs = spark.createDataFrame(
+        [(1, "f", dt.datetime(2025, 1, 1), k, f"i{k}", "s") for k in range(5)] + [(1, "f", dt.datetime(2025, 1, 1), 9, None, "s")],
+        "file_id long, file_name string, landed_at timestamp, row_no long, ebay_item_id string, sku string",
+    )
+    stored = spark.range(10_000).selectExpr("concat('i', id + 3) AS ebay_item_id", "'s' AS sku")
+    found = I.insert_ignore(pairs, stored)
+    assert sorted(r.row_no for r in found.collect()) == [0, 1, 2, 9]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and "LeftSemi" in plan
