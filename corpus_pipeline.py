@@ -15,7 +15,7 @@ from sellside.llm.lines import repeated_lines, without_lines
 from sellside.llm.near_duplicates import near_duplicates
 from sellside.llm.packing import cut_documents, pack_pieces, read_vocabulary
 from sellside.llm.quality import quality_score, train_quality
-from sellside.llm.work import fold_of, stored, table
+from sellside.llm.work import fold_of, stored, table, text_of
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +41,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    gone = stored(near_duplicates(docs).where("not kept").select("doc_id"), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(near_duplicates(docs).where("not kept").select("doc_id", "text_hash").distinct(), "near-duplicates").alias("gone")
+    same = (F.col("docs.doc_id") == F.col("gone.doc_id")) & (F.xxhash64(text_of(F.col("docs.text"))) == F.col("gone.text_hash"))
+    return docs.alias("docs").join(gone, same, "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -72,6 +72,32 @@ def test_large_group_is_verified_in_blocks(spark, monkeypatch):
     assert {r.n_links for r in got} == {len(texts) - 1} and {r.component_id for r in got} == {0}
 
 
+def test_pages_of_one_template_are_not_grouped(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_BLOCK", 16)
+    rng = random.Random(5)
+    template = prose(rng, 90)
+    texts = [f"{template} {prose(rng, 60)}" for _ in range(300)]
+    texts += [f"{t} more" for t in texts[:40]]
+    signed = near_duplicates.sign_documents(frame(spark, texts), near_duplicates.WORDS, near_duplicates.TREES, near_duplicates.prefix_depth())
+    classes = signed.selectExpr("doc_id as id", "trees", "labels").checkpoint()
+    met = classes.selectExpr("explode(trees) as node").groupBy("node").count().where("count > 16").count()
+    assert met > 0
+    joined = near_duplicates.likely_links(classes, near_duplicates.least_agreement()).collect()
+    assert {(min(r), max(r)) for r in joined} == {(k, 300 + k) for k in range(40)}
+
+
+def test_texts_that_share_a_doc_id_are_compared_apart(spark):
+    rng = random.Random(6)
+    one, two = prose(rng, 100), prose(rng, 100)
+    rows = [(1, one), (1, two), (2, f"{two} more"), (3, f"{one} more"), (4, one), (None, one), (2**60 + 1, prose(rng, 50))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.n_links, r.kept) for r in got) == [
+        (0, 0, 0, True), (1, 1, 1, True), (1, 1, 2, True), (2, 1, 1, False), (3, 1, 2, False), (4, 1, 2, False),
+        (2**60 + 1, 2**60 + 1, 0, True),
+    ]
+    assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
