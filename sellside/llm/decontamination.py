@@ -71,6 +71,21 @@ def _windows(t: Tokens, words: np.ndarray, slots: np.ndarray, width: int) -> tup
     return np.concatenate(places), np.concatenate(hashes), np.repeat([True, False], [len(at) for at in places])
 
 
+def _numbered(at: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hashes, with windows that overlap an equal one numbered from the first on.
+
+    In a run such as ``0 0 0 0`` each window then meets one window of an equal run
+    instead of all, so the matches of two runs are as many as the shorter one has windows.
+    """
+    order = np.lexsort((at, hashes))
+    again = np.zeros(len(at), bool)
+    again[1:] = (np.diff(hashes[order]) == 0) & (np.diff(at[order]) < width)
+    place = np.arange(len(at))
+    number = np.zeros(len(at), np.uint64)
+    number[order] = place - np.maximum.accumulate(np.where(again, 0, place))
+    return np.where(number > 0, mix(hashes + number), hashes)
+
+
 class BenchmarkIndex:
     """The windows of a block of benchmark items, sorted by hash."""
 
@@ -79,13 +94,15 @@ class BenchmarkIndex:
         words, slots = template(t)
         sizes = np.bincount(t.text, minlength=len(texts))
         found = []
+        self.seen = np.zeros(1 << 22, bool)
         self.templates = np.zeros(len(words), bool)
         self.widths = sorted({min(window, int(n)) for n in sizes if n})
         for width in self.widths:
             at, hashes, templates = _windows(t, words, slots, width)
             own = np.minimum(sizes[t.text[at]], window) == width
             self.templates[at[own & templates]] = True
-            found.append((at[own], hashes[own], np.full(own.sum(), width)))
+            self.seen[hashes[own] >> np.uint64(42)] = True
+            found.append((at[own], _numbered(at[own], hashes[own], width), np.full(own.sum(), width)))
         at, hashes, widths = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(3))
         order = np.argsort(hashes, kind="stable")
         self.at, self.hashes, self.width = at[order], hashes[order].astype(np.uint64), widths[order]
@@ -93,8 +110,6 @@ class BenchmarkIndex:
         self.sizes = sizes
         self.total = np.maximum(sizes - window, 0) + 1
         self.total_templates = np.bincount(t.text[self.templates], minlength=len(texts))
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[self.hashes >> np.uint64(42)] = True
 
     def search(self, texts: list[str], min_coverage: float, min_agreement: float, min_passage: int) -> pd.DataFrame:
         """text, item, coverage, changed_slots, start, end of each item found."""
@@ -126,7 +141,7 @@ class BenchmarkIndex:
         for width in self.widths:
             at, hashes, _ = _windows(t, words, slots, width)
             near = self.seen[hashes >> np.uint64(42)]
-            at, hashes = at[near], hashes[near]
+            at, hashes = at[near], _numbered(at[near], hashes[near], width)
             low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
             times = high - low
             k = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
