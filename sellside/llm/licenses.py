@@ -40,6 +40,13 @@ NAMES = {
     "Mozilla Public License, Version 2.0": "MPL-2.0", "Mozilla Public License 2.0": "MPL-2.0", "Eclipse Public License 2.0": "EPL-2.0",
 }
 VERSIONED = {"GNU General Public License": ("GPL", "2 3"), "GNU Lesser General Public License": ("LGPL", "2.1 3"), "GNU Affero General Public License": ("AGPL", "3")}
+# Titles above the copyright line of licence files.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "ISC": ("ISC License", "The ISC License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Zlib": ("zlib License", "The zlib License"),
+}
 OPENINGS = ("", "Released under ", "Licensed under ", "Distributed under ", "Available under ", "This work is licensed under ",
             "This file is licensed under ", "This project is licensed under ", "This software is released under ", "SPDX-License-Identifier: ")
 _PERMIT = (
@@ -112,6 +119,7 @@ def known_texts() -> list[tuple[str, str]]:
         for v in ("3.0", "4.0"):
             names[f"CC {terms} {v}"] = f"CC-{terms}-{v}"
     out = [("MIT", _PERMIT), ("ISC", _ISC), ("proprietary", "All rights reserved."), *whole_texts()]
+    out += [(name, f"{title}\n{text}") for name, text in out for title in TITLES.get(name, ())]
     for name, identifier in names.items():
         for opening in OPENINGS[1:]:
             out += [(identifier, f"{opening}{article}{name}") for article in ("", "the ")]

@@ -98,6 +98,16 @@ def test_texts_that_share_a_doc_id_are_compared_apart(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_runs_of_one_number_or_phrase_match_in_bounded_memory():
+    items = ["0 " * 100, "yes no " * 60, "one two three four five six seven eight nine ten"]
+    index = decontamination.BenchmarkIndex(items)
+    texts = ["0 " * 40_000, "so it is: " + "yes no " * 20_000, "0 0 0 and no more", items[2] * 3, "0 " * 95]
+    hits = index._hits(tokens.tokenize(texts))
+    assert len(hits) < 1000
+    found = index.search(texts, 0.5, 0.8, 30)
+    assert set(zip(found.text, found["item"], strict=True)) == {(0, 0), (1, 1), (3, 2), (4, 0)}
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -224,6 +234,18 @@ def test_licenses_ignore_case_marks_and_copyright_lines(spark):
     assert got == {0: (["ISC"], True), 1: (["MIT"], False)}
 
 
+def test_license_files_with_a_title_are_whole(spark):
+    known = dict(licenses.known_texts()[::-1])
+    texts = {
+        "MIT": f"MIT License\n\nCopyright (c) 2021 Somebody\n\n{known['MIT']}",
+        "ISC": f"ISC License\n\nCopyright (c) 2021, Somebody\n\n{known['ISC']}",
+        "BSD-3-Clause": f"BSD 3-Clause License\n\nCopyright (c) 2021, Somebody\nAll rights reserved.\n\n{known['BSD-3-Clause']}",
+    }
+    files = [*texts.values(), f"{texts['MIT']}\n\nSee also the notes."]
+    got = {r.doc_id: r.whole_text for r in licenses.find_licenses(frame(spark, files)).collect()}
+    assert got == {0: True, 1: True, 2: True, 3: False}
+
+
 def test_licenses_are_found_in_any_line_wrap():
     statements = ["Copyright (c) 2020 Somebody", "Copyright 2020", "Copyright Somebody", "COPYRIGHT \u00a9 The Authors", "Copyright The Authors"]
     whole = dict(sorted(licenses.known_texts(), key=lambda known: len(known[1])))
