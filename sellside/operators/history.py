@@ -1,4 +1,4 @@
-"""Each listing's past as periods of unchanged status and list price.
+"""The past of the listings: periods of unchanged status and list price, and the dashboard's figures by month.
 
 One listing may hold a third of all changes, so its events are never ordered in
 one task: windows run within a listing's hours, and each hour learns what came
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from sellside.functions.money import net_profit, zero_if_null
 from sellside.operators import changes as C
 
 
@@ -96,3 +97,36 @@ def periods(listings: DataFrame, changes: DataFrame, max_id: int) -> DataFrame:
     return ends.where(~F.col("gone")).select(
         "id", F.col("at").alias("valid_from"), "valid_to", F.col("status.value").alias("status"), F.col("list_price.value").alias("list_price")
     )
+
+
+FIGURES = {"listed": "long", "sold": "long", "gross_sales": "decimal(38,2)", "net_profit": "decimal(38,2)"}
+
+
+def _figures(exists: Column) -> Column:
+    """What one listing adds to each of the dashboard's four figures."""
+    listed, sold = exists & (F.col("status") == "listed"), exists & (F.col("status") == "sold")
+    parts = [(listed, F.lit(1)), (sold, F.lit(1)), (sold, zero_if_null("sold_price")), (sold, net_profit())]
+    return F.struct(*[F.when(on, part).otherwise(0).cast("decimal(20,2)").alias(name) for name, (on, part) in zip(FIGURES, parts)])
+
+
+def kpis_by_month_end(listings: DataFrame, changes: DataFrame, max_id: int) -> DataFrame:
+    """The dashboard's four figures at the end of every month from the first request to the last.
+
+    Listings count only where a month changed them: the figures of a month are those of
+    the month before plus the differences that its requests made.
+    """
+    exists = F.lit(True)
+    ends = C.month_end_rows(listings, changes, max_id, _figures(exists)).select("id", "month", "before", _figures(~F.col("deleted")).alias("after"))
+    earlier = F.lag("after").over(Window.partitionBy("id").orderBy("month"))
+    steps = ends.withColumn("before", F.coalesce(earlier, "before")).groupBy("month").agg(*[
+        F.sum(F.col(f"after.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0))).alias(name) for name in FIGURES
+    ])
+    # The figures before any request stand in front of the first month, without a month of their own.
+    start = listings.select(_figures(exists).alias("at")).agg(*[F.sum(f"at.{name}").alias(name) for name in FIGURES])
+    start = start.withColumn("month", F.lit(None).cast("date"))
+    first, last = [F.to_date(F.date_trunc("month", f("requested_at"))) for f in (F.min, F.max)]
+    months = changes.agg(first.alias("first"), last.alias("last")).select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    so_far = Window.orderBy(F.asc_nulls_first("month")).rowsBetween(Window.unboundedPreceding, 0)
+    return months.join(steps, "month", "left").unionByName(start).select("month", *[
+        F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(kind).alias(name) for name, kind in FIGURES.items()
+    ]).where("month IS NOT NULL")

@@ -275,6 +275,12 @@ def listing_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return sinks.write_table(history.periods(listings, changes, _max_id(listings)), out_dir or job_folder(spark, "listing_history"))
 
 
+def kpis_by_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed and sold count, gross sales and net profit as they stood at the end of every month."""
+    listings, changes = _inputs(spark, tables_dir)
+    return history.kpis_by_month_end(listings, changes, _max_id(listings))
+
+
 def top_changed_listings(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k listings with the most change requests (ties: lower id first)."""
     changes = load(spark, tables_dir, "listing_changes")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from sellside.operators import changes as C
+from sellside.operators import history, reporting
 from sellside.plans import changes
 
 
@@ -32,3 +34,22 @@ def test_periods_are_as_long_as_possible(spark, sf001):
         if a.id == b.id:
             assert a.valid_to == b.valid_from
             assert (a.status, a.list_price) != (b.status, b.list_price)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_month_end_figures_are_those_of_the_table_replayed_until_then(spark, request, which):
+    folder = request.getfixturevalue(which)
+    listings, log = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("listings", "listing_changes")]
+    max_id = listings.agg(F.max("id")).first()[0]
+    rows = changes.kpis_by_month_end(spark, folder).orderBy("month").collect()
+    span = log.agg(F.min("requested_at"), F.max("requested_at")).first()
+    months = [date(y, m, 1) for y in range(span[0].year, span[1].year + 1) for m in range(1, 13)]
+    assert [r.month for r in rows] == [m for m in months if span[0].date().replace(day=1) <= m <= span[1].date()]
+    for row in [rows[0], *random.Random(3).sample(rows[1:-1], 2), rows[-1]]:
+        until = log.where(F.col("requested_at") < F.add_months(F.lit(row.month), 1).cast("timestamp"))
+        assert tuple(reporting.listing_kpis(C.replay(listings, until, max_id)).first()) == tuple(row)[1:]
+
+
+def test_month_end_figures_without_requests(spark, odd):
+    listings, log = [spark.read.parquet(f"{odd}/{name}.parquet") for name in ("listings", "listing_changes")]
+    assert history.kpis_by_month_end(listings, log.limit(0), 10**6).isEmpty()
