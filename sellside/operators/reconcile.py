@@ -18,6 +18,7 @@ from sellside.functions import numbers
 from sellside.functions.dates import iso_timestamp, utc_midnight
 from sellside.functions.status import normalize_status
 from sellside.functions.text import blank_to_null, present, strip, try_cast
+from sellside.operators.imports import ZERO_DEFAULT_FIELDS
 from sellside.operators.ordinal import with_ordinal
 from sellside.operators.runs import outcome_action
 from sellside.sources import delimited as D
@@ -240,6 +241,34 @@ def with_filled_ids(listings: DataFrame, fills: DataFrame) -> DataFrame:
     return listings.join(filled, "id", "left").select(*[item if c == "ebay_item_id" else c for c in schema.LISTING_COLUMNS])
 
 
+# ---------------------------------------------------------------- items that exist only remotely
+
+
+def _identifiers(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per non-empty item id or SKU of each row, as ``identifier`` with its kind."""
+    texts = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("text")) for c in ("ebay_item_id", "sku")])
+    return rows.select(*keep, F.explode(texts).alias("identifier")).where(present(F.col("identifier.text")))
+
+
+def unknown_items(listings: DataFrame, remote: DataFrame) -> DataFrame:
+    """The last remote item of every sync key whose item id and SKU no stored listing has."""
+    columns = ["ebay_item_id", "sku", "title", "status", "list_price", "available_quantity"]
+    last = last_per_key(remote.select("sync_key", "file_name", "report_id", "row_no", *columns), "report_id")
+    items = last.select("sync_key", *[f"_last.{c}" for c in columns])
+    known = _identifiers(items, "sync_key").join(_identifiers(listings).distinct(), "identifier", "left_semi")
+    return items.join(known.select("sync_key").distinct(), "sync_key", "left_anti").select(
+        "sync_key", "ebay_item_id", F.coalesce("sku", F.lit("")).alias("sku"), "title", normalize_status(F.col("status")).alias("status"),
+        "list_price", F.col("available_quantity").alias("quantity"),
+    )
+
+
+def adopted_listings(items: DataFrame, max_id: int) -> DataFrame:
+    """``items`` as new listings with ids after ``max_id``; costs and relists start at 0, as in every import."""
+    rows = with_ordinal(items, [F.col("sync_key")], "id", start=max_id + 1)
+    values = {c: F.col(c) for c in ("id", *items.columns)} | {c: F.lit(0) for c in ZERO_DEFAULT_FIELDS}
+    return rows.select(*[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in schema.LISTING_TYPES.items()])
+
+
 # ---------------------------------------------------------------- listings as the local side
 
 

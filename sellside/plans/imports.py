@@ -230,3 +230,16 @@ def record_exported_sales(spark: SparkSession, tables_dir: str, out_dir: str | N
     sales = sinks.write_table(I.exported_sales(_files(spark, tables_dir), listings), f"{path}/sales")
     sinks.write_table(I.with_sales(listings, sales), f"{path}/listings")
     return sales.select("id", "file_id", "row_no", "sold_price", "sold_date", "shipping_cost_buyer", "buyer_username", "order_id")
+
+
+def refresh_exported_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring prices, quantities and counters of stored listings up to date from later active-listing exports.
+
+    An import ignores these records, as their listings exist. Writes the new listings
+    table and, beside it, one row per refreshed listing.
+    """
+    listings = load(spark, tables_dir, "listings")
+    path = out_dir or job_folder(spark, "refresh_exported_listings")
+    refreshes = sinks.write_table(I.exported_refreshes(_files(spark, tables_dir), listings), f"{path}/refreshes")
+    sinks.write_table(I.with_refreshes(listings, refreshes), f"{path}/listings")
+    return refreshes.drop("landed_at")

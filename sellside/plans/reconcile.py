@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellside import schema
 from sellside.operators import reconcile as X
 from sellside.operators import reporting
 from sellside.plans.runs import run_artifacts
@@ -236,3 +237,17 @@ def backfill_item_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
     fills = sinks.write_table(X.item_id_fills(listings, _snapshot(spark, tables_dir, None)), f"{path}/fills")
     sinks.write_table(X.with_filled_ids(listings, fills), f"{path}/listings")
     return fills
+
+
+def adopt_remote_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add items that only the latest inventory snapshot has to the listings, in place of deleting them remotely.
+
+    Writes the new listings table and, beside it, one row per adopted item.
+    """
+    listings = load(spark, tables_dir, "listings")
+    path = out_dir or job_folder(spark, "adopt_remote_items")
+    items = sinks.write_table(X.unknown_items(listings, _snapshot(spark, tables_dir, None)), f"{path}/adopted")
+    max_id = listings.agg(F.max("id")).first()[0] or 0
+    new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(X.adopted_listings(items, max_id))
+    sinks.write_table(new_table, f"{path}/listings")
+    return items

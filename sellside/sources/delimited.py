@@ -87,6 +87,28 @@ def first_record(content: Column, sep: str = ",") -> Column:
     return F.regexp_extract(strip_bom(content), r"^[\r\n]*+" + record_pattern(sep), 1)
 
 
+def lead(content: Column) -> Column:
+    """What stands before the header record: a byte-order mark, blank lines or nothing."""
+    return F.regexp_extract(content, _BOM + r"?[\r\n]*+", 0)
+
+
+def written_records(content: Column, sep: str = ",") -> Column:
+    """(record, breaks) pairs from the header on, still quoted; with :func:`lead` before them they join to the text."""
+    rest = F.substr(content, F.length(lead(content)) + 1)
+    pattern = F.lit(record_pattern(sep) + r"([\r\n]*+)")
+    return F.arrays_zip(F.regexp_extract_all(rest, pattern, 1).alias("record"), F.regexp_extract_all(rest, pattern, 2).alias("breaks"))
+
+
+def with_empty_fields(record: Column, positions: Column, sep: str = ",") -> Column:
+    """The record with nothing in the fields at ``positions`` (from 0), all others as written.
+
+    A record of one field becomes a quoted empty field, since a blank line is no record.
+    """
+    fields = F.transform(_raw_fields(record, sep), lambda f, i: F.when(F.array_contains(positions, i), F.lit("")).otherwise(f))
+    text = F.array_join(fields, sep)
+    return F.when(text == "", F.lit('""')).otherwise(text)
+
+
 def data_record_count(content: Column) -> Column:
     """Number of data records (records after the header) without splitting fields."""
     return F.greatest(F.size(split_records(content)) - 1, F.lit(0)).cast("long")

@@ -111,6 +111,46 @@ def test_exported_sales_reach_their_listings(spark):
     assert I.exported_sales(files, new).count() == 0
 
 
+def test_later_exports_refresh_their_listings(spark):
+    stored = {"list_price": Decimal("9.00"), "views": 5, "quantity": 3}
+    listings = listings_of(spark, [
+        {"id": 1, "ebay_item_id": "1", "sku": "A", **stored}, {"id": 2, "ebay_item_id": "1", "sku": "A", **stored},
+        {"id": 3, "ebay_item_id": "2", "sku": "", "last_updated": dt.datetime(2025, 3, 2), **stored},
+        {"id": 4, "ebay_item_id": "3", "sku": "", "last_updated": dt.datetime(2025, 3, 1, 12), **stored},
+        {"id": 5, "sku": "B", **stored},
+    ])
+    head = "Item number,Custom label, current PRICE ,Views,Quantity\n"
+    late = head + "1,A,7.005,$6,2.5\n2,,1,1,1\n3,,8,0,\n,B,1,1,1\n"
+    files = exports_of(spark, [head + "1,A,1,1,1\n3,,1,1,1\n", late, late, "Item number,Custom label,Price,Status\n1,A,2,Active\n"])
+    refreshes = I.exported_refreshes(files, listings)
+    got = {(r.id, r.file_id, r.row_no, r.list_price, r.bin_price, r.views, r.quantity) for r in refreshes.collect()}
+    assert got == {(1, 2, 1, Decimal("7.01"), None, 5, 3), (4, 2, 3, Decimal("8.00"), None, 0, 3)}
+    new = I.with_refreshes(listings, refreshes)
+    assert new.columns == schema.LISTING_COLUMNS and new.where("id in (2, 3, 5)").exceptAll(listings).isEmpty()
+    assert {r.id: r.last_updated for r in new.where("id in (1, 4)").collect()} == dict.fromkeys((1, 4), dt.datetime(2025, 3, 2))
+    assert I.exported_refreshes(files, new).isEmpty()
+
+
+def test_items_known_by_id_or_sku_are_not_adopted(spark):
+    listings = listings_of(spark, [{"id": 7, "ebay_item_id": "1", "sku": "A"}, {"id": 9, "ebay_item_id": "", "sku": ""}])
+    items = [
+        ("1", "1", "Z", 1), ("2", "2", "A", 1), ("3", "3", None, 1), ("4", "4", "a", 1), ("4", "4", "b", 2),
+        ("C", None, "C", 1), (None, None, None, 1), ("5", "5", "b", 1),
+    ]
+    rows = [(key, "f", 1, row_no, item, sku, "t", " Active", Decimal("1.00"), 2) for key, item, sku, row_no in items]
+    remote = spark.createDataFrame(rows, (
+        "sync_key string, file_name string, report_id long, row_no long, ebay_item_id string, sku string, title string, "
+        "status string, list_price decimal(18,2), available_quantity long"
+    ))
+    found = X.unknown_items(listings, remote)
+    assert {(r.sync_key, r.ebay_item_id, r.sku, r.status, r.quantity) for r in found.collect()} == {
+        ("3", "3", "", "listed", 2), ("4", "4", "b", "listed", 2), ("5", "5", "b", "listed", 2), ("C", None, "C", "listed", 2),
+    }
+    new = X.adopted_listings(found, 9)
+    assert new.columns == schema.LISTING_COLUMNS and sorted(r.id for r in new.collect()) == [10, 11, 12, 13]
+    assert X.unknown_items(listings.unionByName(new), remote).isEmpty()
+
+
 def test_nightly_refresh_adds_up_and_imports_once(spark, sf001, tmp_path):
     out = str(tmp_path / "store")
     rows = [r.asDict() for r in refresh.nightly_refresh(spark, sf001, out_dir=out).orderBy("position").collect()]
@@ -126,6 +166,6 @@ def test_nightly_refresh_adds_up_and_imports_once(spark, sf001, tmp_path):
 
 def test_jobs_run_on_odd_tables(spark, odd):
     jobs = [reconcile.remote_inventory_changes, reconcile.backfill_item_ids, imports.preview_kind_override,
-            imports.record_exported_sales, refresh.nightly_refresh]
+            imports.record_exported_sales, imports.refresh_exported_listings, reconcile.adopt_remote_items, refresh.nightly_refresh]
     for job in jobs:
         job(spark, odd).collect()
