@@ -125,6 +125,17 @@ def insert_ignore_listings(spark: SparkSession, tables_dir: str, force: bool = F
     )
 
 
+def known_fingerprints(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
+    """Fingerprints of ``files`` from the index at ``path``, to which files not yet in it are added.
+
+    A landed file keeps its id and content, so later runs read no text of files they have seen.
+    """
+    known = read_if_present(lambda: spark.read.schema("file_id long").parquet(path))
+    fresh = files if known is None else files.join(known, "file_id", "left_anti")
+    index = sinks.write_table(I.fingerprints(fresh), path, mode="append")
+    return index.join(files.select("file_id"), "file_id", "left_semi")
+
+
 def _import_files(
     spark: SparkSession, tables_dir: str, files: DataFrame, path: str, force: bool = False, kinds: dict[int, str] | None = None
 ) -> DataFrame:
@@ -134,7 +145,8 @@ def _import_files(
     else:
         listings, ledger = imported_tables(spark, path)
     run = f"run-{uuid.uuid4().hex}"
-    prints, chosen, inserted, parsed = I.import_batch(files, ledger, listings, force, kinds)
+    prints = known_fingerprints(spark, files, f"{path}/fingerprints")
+    prints, chosen, inserted, parsed = I.import_batch(files, ledger, listings, force, kinds, prints)
     added = sinks.write_table(inserted, f"{path}/{run}/inserted")
     new_table = listings.select(*schema.LISTING_COLUMNS).unionByName(added.select(*schema.LISTING_COLUMNS))
     sinks.write_table(new_table, f"{path}/{run}/listings")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 import pytest
@@ -88,6 +89,16 @@ def test_stated_kinds_change_statuses(spark):
         I.stated_kind({1: "template"})
 
 
+def test_files_are_hashed_once(spark, tmp_path):
+    files, path = exports_of(spark, ["a\n1\n", "b\n"]), str(tmp_path / "fingerprints")
+    first = {tuple(r) for r in imports.known_fingerprints(spark, files, path).collect()}
+    assert first == {tuple(r) for r in I.fingerprints(files).collect()}
+    later = exports_of(spark, ["not read again", "not read again", "c\n"])
+    found = {r.file_id: r.file_hash for r in imports.known_fingerprints(spark, later.where("file_id > 1"), path).collect()}
+    assert found == {2: {r[0]: r[3] for r in first}[2], 3: hashlib.md5(b"c\n").hexdigest()}
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_exported_sales_reach_their_listings(spark):
     listings = listings_of(spark, [
         {"id": 1, "ebay_item_id": "1", "sku": "A", "status": "listed"}, {"id": 2, "ebay_item_id": "1", "sku": "A"},
