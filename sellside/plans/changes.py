@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellside import schema
 from sellside.operators import changes as C
@@ -198,66 +199,66 @@ def apply_listing_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _replay_and_write(spark, listings, changes, "apply_listing_changes", out_dir)
 
 
-def _apply_month(spark: SparkSession, inputs: tuple[DataFrame, DataFrame, DataFrame], max_id: int, month: dt.date, path: str) -> None:
-    """Bring the table stored below ``path`` up to the end of ``month`` and record what changed.
+_ALTERED = T.StructType([T.StructField(c, T.BooleanType()) for c in ("removed", "added")] + schema.LISTING_SCHEMA.fields)
 
-    Only listings that the month's requests name are replayed, from their first row
-    on, so that late requests take their place before those of earlier months.
-    """
-    listings, changes, added = inputs
-    fresh = changes.where((F.col("month") == F.lit(month)) & (F.col("action") != "add"))
-    named = fresh.select(F.col("listing_id").alias("id"))
-    named = named.unionByName(added.where(F.col("month") == F.lit(month)).select("id")).where("id IS NOT NULL").distinct().checkpoint()
-    of_named = changes.where(F.col("month") <= F.lit(month)).join(named, F.col("listing_id") == F.col("id"), "left_semi")
-    known = added.where(F.col("month") <= F.lit(month)).join(named, "id", "left_semi")
-    after = C.replay(listings.join(named, "id", "left_semi"), of_named, max_id, known)
-    before = store.read(spark, f"{path}/listings", schema.LISTING_SCHEMA).join(named, "id", "left_semi")
-    row = F.struct(*schema.LISTING_COLUMNS)
-    pairs = before.select("id", row.alias("before")).join(after.select("id", row.alias("after")), "id", "full")
-    altered = pairs.where(~F.col("before").eqNullSafe(F.col("after"))).select(
-        F.col("after").isNull().alias("removed"), F.col("before").isNull().alias("added"),
-        "id", *[F.col(f"after.{c}").alias(c) for c in schema.LISTING_COLUMNS if c != "id"],
-    )
-    folder = f"altered/run_month={month}/attempt={uuid.uuid4().hex}"
-    store.change(sinks.write_table(altered, f"{path}/{folder}"), f"{path}/listings", schema.LISTING_SCHEMA, label=folder)
 
+def _altered_rows(listings: DataFrame, changes: DataFrame, stored: DataFrame, done: list[dt.date]) -> DataFrame:
+    """Rows that each month of arrival not yet ``done`` alters, with run_month, removed and added.
 
-def _by_month(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.partitionBy("month").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    A listing's row is compared with its row after the month before that named it, and the
+    first one with the ``stored`` row.
+    """
+    columns = [c for c in schema.LISTING_COLUMNS if c != "id"]
+    rows = C.month_end_rows(listings, changes, _max_id(listings), moment="received_at").where(~F.col("month").isin(done))
+    rows = rows.select("id", "month", F.when(~F.col("deleted"), F.struct(*columns)).alias("after"))
+    months = Window.partitionBy("id").orderBy("month")
+    earlier = rows.join(stored.select("id", F.struct(*columns).alias("stored")), "id", "left").withColumn(
+        "before", F.when(F.row_number().over(months) == 1, F.col("stored")).otherwise(F.lag("after").over(months))
+    )
+    return earlier.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.col("month").alias("run_month"), F.col("after").isNull().alias("removed"), F.col("before").isNull().alias("added"), "id", "after.*"
+    )
 
 
 def incremental_listing_changes(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, part_ids: int = store.PART_IDS
 ) -> DataFrame:
-    """Apply the change log month by month of arrival, rewriting only the parts of the table that change.
+    """Apply the change log month by month of arrival, writing only the rows that change.
 
     One row per month and listing that it altered. The table lies below ``out_dir``
     (``store.read`` gives its current rows); months finished there earlier are not applied again.
+    The log is read once for all months, and each month then changes the stored table in turn.
     """
     path = out_dir or job_folder(spark, "incremental_listing_changes")
     listings, changes = _inputs(spark, tables_dir)
-    max_id = _max_id(listings)
     if store.manifest(spark, f"{path}/listings") is None:
         store.create(listings.select(*schema.LISTING_COLUMNS), f"{path}/listings", part_ids)
-    # Stored by month of arrival, so that a run reads no later months.
-    changes = _by_month(changes.withColumn("month", F.to_date(F.date_trunc("month", "received_at"))), f"{path}/log-{uuid.uuid4().hex}")
-    added = _by_month(C.added_listings(changes, max_id, batch="month"), f"{path}/added-{uuid.uuid4().hex}")
 
-    def finished() -> list[str]:
+    def finished() -> dict[dt.date, str]:
         labels = store.manifest(spark, f"{path}/listings").where("label IS NOT NULL").select("label").distinct()
-        return [r.label for r in labels.collect()]
-
-    done = {folder.split("/")[1] for folder in finished()}
-    for month in sorted(r[0] for r in changes.select("month").distinct().collect()):
-        if f"run_month={month}" not in done:
-            _apply_month(spark, (listings, changes, added), max_id, month, path)
-    folders = [f"{path}/{f}" for f in finished()]
+        return {dt.date.fromisoformat(r.label.split("run_month=")[1][:10]): r.label for r in labels.collect()}
+
+    done = finished()
+    months = {r[0] for r in changes.select(F.to_date(F.date_trunc("month", "received_at"))).distinct().collect()}
+    if months - set(done):
+        stored = store.read(spark, f"{path}/listings", schema.LISTING_SCHEMA)
+        folder = f"altered/attempt={uuid.uuid4().hex}"
+        altered = _altered_rows(listings, changes, stored, list(done))
+        altered.repartition("run_month", store.part(part_ids)).write.partitionBy("run_month").parquet(f"{path}/{folder}")
+        of_month = spark.read.schema(altered.schema).parquet(f"{path}/{folder}")
+        for month in sorted(months - set(done)):
+            rows = of_month.where(F.col("run_month") == F.lit(month)).drop("run_month")
+            store.change(rows, f"{path}/listings", schema.LISTING_SCHEMA, label=f"{folder}/run_month={month}")
+        done = finished()
     kind = F.when(F.col("removed"), "removed").when(F.col("added"), "added").otherwise("changed").alias("change")
     columns = ["status", "list_price", "views", "last_updated"]
-    if not folders:
+    if not done:
         return listings.limit(0).select(F.current_date().alias("run_month"), "id", F.lit("").alias("change"), *columns)
-    return spark.read.option("basePath", f"{path}/altered").parquet(*folders).select("run_month", "id", kind, *columns)
+    # A stopped call may have prepared months that it did not finish; those folders have no label.
+    folder = F.regexp_extract("_metadata.file_path", "(altered/[^/]+/[^/]+)/[^/]+$", 1)
+    rows = spark.read.schema(_ALTERED).option("recursiveFileLookup", "true").parquet(*{f"{path}/{f.split('/run_month=')[0]}" for f in done.values()})
+    month = F.regexp_extract(folder, "run_month=([^/]+)", 1).cast("date").alias("run_month")
+    return rows.where(folder.isin(list(done.values()))).select(month, "id", kind, *columns)
 
 
 def listing_state_as_of(

@@ -33,6 +33,20 @@ def test_change_writes_only_the_parts_it_alters(spark, tmp_path):
     assert _rows(spark, path) == expected
 
 
+def test_a_change_adds_its_rows_until_they_outgrow_the_part(spark, tmp_path):
+    path = str(tmp_path)
+    store.create(spark.createDataFrame([(i, "old") for i in range(10)], SCHEMA), path, part_ids=10)
+    written = []
+    for n in range(1, 8):
+        before = set(glob.glob(f"{path}/files/*"))
+        altered = [(i, f"new{n}", False) for i in range(4)] + [(9, None, n % 2 == 1)]
+        store.change(spark.createDataFrame(altered, f"{SCHEMA}, removed boolean"), path, _struct(spark))
+        written.append(sum(spark.read.parquet(f).count() for f in set(glob.glob(f"{path}/files/*")) - before))
+        last = [] if n % 2 else [(9, None)]
+        assert _rows(spark, path) == [(i, f"new{n}") for i in range(4)] + [(i, "old") for i in range(4, 9)] + last
+    assert written == [5, 5, 5, 5, 9, 5, 5]
+
+
 def test_parts_may_become_empty_and_fill_again(spark, tmp_path):
     path = str(tmp_path)
     store.create(spark.createDataFrame([(1, "a"), (11, "b")], SCHEMA), path, part_ids=10)
