@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sellside.functions.text import present, strip
 from sellside.operators import imports as I
 from sellside.operators import reporting
+from sellside.operators.changes import SHARES, with_each_share
 from sellside.operators.ordinal import with_ordinal
 from sellside.sources import delimited as D
 
@@ -31,10 +32,17 @@ def rows_naming(rows: DataFrame, buyers: DataFrame) -> DataFrame:
 
 
 def without_names(rows: DataFrame, buyers: DataFrame) -> DataFrame:
-    """``rows`` with null for every buyer_username among ``buyers``."""
+    """``rows`` with null for every buyer_username among ``buyers``.
+
+    Most rows name nobody and one buyer may have many, so the former stay where they
+    are read and the latter are joined in shares.
+    """
     names = buyers.where(present(F.col("buyer_username"))).distinct().withColumn("_erased", F.lit(True))
+    has_name = F.col("buyer_username").isNotNull()
+    named = rows.where(has_name).withColumn("share", F.pmod(F.xxhash64(*rows.columns), F.lit(SHARES)))
     name = F.when(F.col("_erased").isNull(), F.col("buyer_username")).alias("buyer_username")
-    return rows.join(names, "buyer_username", "left").select(*[name if c == "buyer_username" else c for c in rows.columns])
+    joined = named.join(with_each_share(names), ["buyer_username", "share"], "left")
+    return rows.where(~has_name).unionByName(joined.select(*[name if c == "buyer_username" else c for c in rows.columns]))
 
 
 # ---------------------------------------------------------------- landed files

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,19 @@ def test_text_around_an_erased_name_is_kept(spark):
         2: "Buyer\n\"\"\nbob",
         6: "ann,Buyer\n1,\n,,ann",
     }
+
+
+def test_rows_are_erased_in_even_tasks(spark):
+    """Neither rows without a name nor those of one buyer end up in one task."""
+    name = F.when(F.col("id") % 2 == 0, "ann")
+    rows = spark.range(0, 8000, 1, 8).select("id", name.alias("buyer_username"))
+    buyers = spark.createDataFrame([("ann",), ("bob",)], "buyer_username string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = P.without_names(rows, buyers).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(r.id for r in out) == list(range(8000)) and {r.buyer_username for r in out} == {None}
+    assert max(Counter(r.task for r in out).values()) < 3000
