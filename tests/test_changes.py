@@ -5,8 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, to_pandas
+from conftest import assert_same_rows, data_root, duck, to_pandas
+from sellside import schema
+from sellside.operators import changes as C
 from sellside.plans import changes as P
 
 CASES = [
@@ -140,3 +143,20 @@ def test_listing_state_as_of_equals_replay_of_prefix(spark, sf001):
     cut = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     got = P.listing_state_as_of(spark, sf001, as_of="2025-01-01 00:00:00")
     _compare_replay(got, sequential_replay(sf001, as_of=cut))
+
+
+def test_requests_are_aggregated_in_tasks_of_bounded_size(spark, monkeypatch):
+    """However large the files of the log and however many requests one listing has."""
+    monkeypatch.setattr(C, "REQUESTS_PER_TASK", 100)
+    log = spark.range(0, 4000, 1, 1).select(
+        F.col("id").alias("change_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).cast("long").alias("listing_id"),
+        F.lit("metrics").alias("action"), F.timestamp_seconds("id").alias("requested_at"), F.lit(1).cast("long").alias("views_delta"),
+    )
+    columns = spark.read.parquet(f"{data_root()}/sf0.001/listing_changes.parquet").limit(0)
+    log = columns.unionByName(log.unionByName(log), allowMissingColumns=True)
+    listings = spark.range(4000).select("id", *[F.lit(None).cast(schema.LISTING_TYPES[c]).alias(c) for c in schema.LISTING_COLUMNS if c != "id"])
+    assert {r.id: r.views for r in C.replay(listings, log, 3999).collect()} == {
+        i: 2001 if i == 1 else 1 if i % 2 else None for i in range(4000)
+    }
+    effects = C.effects_by(log.select(*C._REPLAY_INPUTS).withColumnRenamed("listing_id", "id"), log.count())
+    assert effects.rdd.getNumPartitions() == 81
